@@ -45,9 +45,12 @@ class _FileSystem:
     def list(self, p: str) -> list[str]:
         return [s.getPath().toString() for s in self.fs.listStatus(self.path(p))]
 
-    def delete_own(self, p: str) -> None:
-        """Delete a file this run wrote itself (never called on a caller's path)."""
-        self.fs.delete(self.path(p), False)
+    def is_dir(self, p: str) -> bool:
+        return self.fs.getFileStatus(self.path(p)).isDirectory()
+
+    def delete_own(self, p: str, recursive: bool) -> None:
+        """Delete what this run wrote itself (never called on a caller's path)."""
+        self.fs.delete(self.path(p), recursive)
 
 
 def _split(dest: str) -> tuple[str, str]:
@@ -58,47 +61,73 @@ def _split(dest: str) -> tuple[str, str]:
     return parent, name
 
 
+class Publisher:
+    """Publishes results for one run of a job.
+
+    When it replaces content that it published itself earlier in the same run (a streaming
+    job republishing after every micro-batch, a merge republishing totals), the replaced
+    version is discarded; content found from an earlier run is moved aside and kept.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._published: set[str] = set()
+
+    def publish(self, df: DataFrame, dest: str, fmt: str = "csv",
+                partition_by: Sequence[str] = (), single_file_name: str | None = None,
+                order_by: Sequence[Column] | None = None,
+                options: dict[str, str] | None = None) -> str:
+        """Write ``df`` to ``dest`` and replace the previous content only after success.
+
+        ``single_file_name`` writes exactly one data file under that name inside ``dest``
+        (for small reports; rows in ``order_by`` order). CSV output uses the round-trip
+        options of ``sources.csv``. Returns ``dest``.
+        """
+        parent, name = _split(dest)
+        dest = f"{parent}/{name}"
+        run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        staging = f"{parent}/.{name}.staging-{run}"
+        fs = _FileSystem(self.spark, dest)
+        if parent:
+            fs.mkdirs(parent)
+
+        out = df
+        if single_file_name:
+            out = out.repartition(1)
+            if order_by:
+                out = out.sortWithinPartitions(*order_by)
+        writer = out.write.mode("errorifexists").format(fmt)
+        if fmt == "csv":
+            writer = writer.options(**WRITE_OPTIONS)
+        writer = writer.options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(staging)
+
+        if single_file_name:
+            parts = [p for p in fs.list(staging) if p.rsplit("/", 1)[-1].startswith("part-")]
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one data file in {staging}, found {len(parts)}")
+            fs.rename(parts[0], f"{staging}/{single_file_name}")
+            for p in fs.list(staging):
+                base = p.rsplit("/", 1)[-1]
+                if base != single_file_name and (base.startswith(".") or base.startswith("_")):
+                    fs.delete_own(p, recursive=False)
+
+        replaced = None
+        if fs.exists(dest):
+            replaced = f"{parent}/.{name}.replaced-{run}"
+            fs.rename(dest, replaced)
+        fs.rename(staging, dest)
+        if replaced and dest in self._published:
+            fs.delete_own(replaced, recursive=True)
+        self._published.add(dest)
+        return dest
+
+
 def publish(df: DataFrame, dest: str, fmt: str = "csv", partition_by: Sequence[str] = (),
             single_file_name: str | None = None, order_by: Sequence[Column] | None = None,
             options: dict[str, str] | None = None) -> str:
-    """Write ``df`` to ``dest`` and replace the previous content only after success.
-
-    ``single_file_name`` writes exactly one data file under that name inside ``dest`` (for
-    small reports; rows in ``order_by`` order). CSV output uses the round-trip options of
-    ``sources.csv``. Returns ``dest``.
-    """
-    spark = df.sparkSession
-    parent, name = _split(dest)
-    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    staging = f"{parent}/.{name}.staging-{run}"
-    fs = _FileSystem(spark, dest)
-    if parent:
-        fs.mkdirs(parent)
-
-    out = df
-    if single_file_name:
-        out = out.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*order_by)
-    writer = out.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**WRITE_OPTIONS)
-    writer = writer.options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-
-    if single_file_name:
-        parts = [p for p in fs.list(staging) if p.rsplit("/", 1)[-1].startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one data file in {staging}, found {len(parts)}")
-        fs.rename(parts[0], f"{staging}/{single_file_name}")
-        for p in fs.list(staging):
-            base = p.rsplit("/", 1)[-1]
-            if base != single_file_name and (base.startswith(".") or base.startswith("_")):
-                fs.delete_own(p)
-
-    if fs.exists(dest):
-        fs.rename(dest, f"{parent}/.{name}.replaced-{run}")
-    fs.rename(staging, dest)
-    return dest
+    """Publish once: see ``Publisher.publish``. Previous content is moved aside and kept."""
+    return Publisher(df.sparkSession).publish(df, dest, fmt, partition_by, single_file_name,
+                                              order_by, options)
