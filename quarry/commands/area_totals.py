@@ -41,5 +41,9 @@ def main(spark: SparkSession, args: argparse.Namespace) -> None:
             order_by=[F.asc("area_id")])
 
 
+def console_main() -> int:
+    return run(main, parser())
+
+
 if __name__ == "__main__":
-    sys.exit(run(main, parser()))
+    sys.exit(console_main())

@@ -46,5 +46,9 @@ def main(spark: SparkSession, args: argparse.Namespace) -> None:
                 single_file_name="country_report.csv", order_by=report_order())
 
 
+def console_main() -> int:
+    return run(main, parser())
+
+
 if __name__ == "__main__":
-    sys.exit(run(main, parser()))
+    sys.exit(console_main())
