@@ -27,4 +27,6 @@ def distinct_records(df: DataFrame, keep: Sequence[str] | None = None) -> DataFr
     if keep is None:
         return df.dropDuplicates()
     digested = df.select(record_fingerprint(df).alias(FINGERPRINT), *[F.col(c) for c in keep])
-    return digested.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    # Group on the digest *and* the kept columns (which the digest determines) with no
+    # aggregate functions: a hash aggregate with map-side combining, no sort.
+    return digested.distinct().drop(FINGERPRINT)
