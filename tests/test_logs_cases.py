@@ -90,6 +90,7 @@ def test_trailing_window_bounds(spark):
 
 
 def test_trailing_window_filters_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan_text = log_jobs.trailing_window_filter(spark, data_dir("odd"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time_generated), GreaterThanOrEqual(time_generated" \

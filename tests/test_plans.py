@@ -54,6 +54,7 @@ def test_dedup_shuffles_digest_not_whole_records(spark):
 
 
 def test_window_filter_pushed_to_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = logs.trailing_window_filter(spark, data_dir("odd"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters" in plan and "LessThan(time_generated" in plan
