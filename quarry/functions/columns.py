@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 # Money columns: DECIMAL(18,2) prices times BIGINT quantities, summed without loss.
 AMOUNT = T.DecimalType(38, 2)
 
-MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-MICROS_TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# The fraction is optional when parsing and always written with six digits.
+MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+MICROS_TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def _col(c: str | Column) -> Column:
