@@ -24,20 +24,25 @@ def latest_run_date(inventory: DataFrame) -> Column:
     return inventory.select(F.max("inventory_date")).scalar()
 
 
-def latest_run(inventory: DataFrame) -> DataFrame:
-    """Rows of the latest run, each blob once (rerun copies collapsed)."""
+def latest_run(inventory: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Blobs of the latest run with ``columns`` (all listed properties by default), each once.
+
+    A rerun's rows are exact copies, so a hash ``distinct`` over the key and the wanted
+    columns collapses them; only those columns are shuffled.
+    """
     latest = inventory.where(F.col("inventory_date") == latest_run_date(inventory))
-    return latest.dropDuplicates(["inventory_date", *BLOB_KEY])
+    return latest.select(*BLOB_KEY, *(SNAPSHOT_COLUMNS if columns is None else columns)) \
+        .distinct()
 
 
-def runs_by_blob(inventory: DataFrame) -> DataFrame:
-    """All runs, each blob once per run."""
-    return inventory.dropDuplicates(["inventory_date", *BLOB_KEY])
+def runs_by_blob(inventory: DataFrame, columns: list[str]) -> DataFrame:
+    """Every run's blobs with ``columns``, each blob once per run."""
+    return inventory.select("inventory_date", *BLOB_KEY, *columns).distinct()
 
 
 def latest_snapshot(inventory: DataFrame) -> DataFrame:
     """Every live blob of the latest run with its listed properties."""
-    return latest_run(inventory).select(*BLOB_KEY, *SNAPSHOT_COLUMNS)
+    return latest_run(inventory)
 
 
 def is_hidden_path(name: str | Column) -> Column:
@@ -48,14 +53,13 @@ def is_hidden_path(name: str | Column) -> Column:
 
 def data_files(inventory: DataFrame) -> DataFrame:
     """Data files of the latest run: non-empty, and no hidden part ('_SUCCESS', '_temporary/')."""
-    latest = latest_run(inventory)
-    return (latest.where((F.col("content_length") > 0) & ~is_hidden_path("blob_name"))
-            .select(*BLOB_KEY, "content_length", "last_modified"))
+    latest = latest_run(inventory, ["content_length", "last_modified"])
+    return latest.where((F.col("content_length") > 0) & ~is_hidden_path("blob_name"))
 
 
 def container_usage(inventory: DataFrame) -> DataFrame:
     """Blobs and bytes per container and access tier in the latest run (null tier kept)."""
-    return (latest_run(inventory)
+    return (latest_run(inventory, ["access_tier", "content_length"])
             .groupBy("account_name", "container_name", "access_tier")
             .agg(F.count(F.lit(1)).alias("blobs"),
                  F.sum("content_length").cast("bigint").alias("total_bytes")))
@@ -63,7 +67,7 @@ def container_usage(inventory: DataFrame) -> DataFrame:
 
 def growth_daily(inventory: DataFrame) -> DataFrame:
     """Blobs, bytes and empty blobs per account for every run."""
-    return (runs_by_blob(inventory)
+    return (runs_by_blob(inventory, ["content_length"])
             .groupBy("inventory_date", "account_name")
             .agg(F.count(F.lit(1)).alias("blobs"),
                  F.sum("content_length").cast("bigint").alias("total_bytes"),
@@ -74,34 +78,43 @@ def changes_between_runs(inventory: DataFrame) -> DataFrame:
     """Blobs added, deleted or modified (new etag) between each run and the run before it.
 
     Runs are compared with the latest earlier run present, so a missing day is skipped.
-    One shuffle by blob: within each blob's (short) history, the previous and next run it
-    appears in are compared with the previous and next run overall, which come from the
-    small table of run dates. No full outer join of whole listings is needed.
+    One shuffle, by blob: rerun copies are collapsed and each blob's (short) history is
+    ordered within the same partitioning. The run in which a blob is seen before and after
+    is compared with the previous and next run overall, from the small table of run dates.
+    No full outer join of whole listings is needed.
     """
-    blobs = runs_by_blob(inventory).select("inventory_date", *BLOB_KEY, "etag")
-    runs = blobs.select("inventory_date").distinct()
+    runs = inventory.select("inventory_date").distinct()
     in_order = Window.orderBy("inventory_date")
     run_steps = runs.select("inventory_date",
                             F.lag("inventory_date").over(in_order).alias("_prev_run"),
                             F.lead("inventory_date").over(in_order).alias("_next_run"))
+    blobs = (inventory.select("inventory_date", *BLOB_KEY, "etag")
+             .repartition(*BLOB_KEY)
+             .distinct())
     history = Window.partitionBy(*BLOB_KEY).orderBy("inventory_date")
-    listed = (blobs.join(run_steps, "inventory_date")
-              .select("inventory_date", *BLOB_KEY, "etag", "_prev_run", "_next_run",
-                      F.lag("inventory_date").over(history).alias("_seen_before"),
-                      F.lag("etag").over(history).alias("_etag_before"),
-                      F.lead("inventory_date").over(history).alias("_seen_after")))
+    listed = (blobs.select("inventory_date", *BLOB_KEY, "etag",
+                           F.lag("inventory_date").over(history).alias("_seen_before"),
+                           F.lag("etag").over(history).alias("_etag_before"),
+                           F.lead("inventory_date").over(history).alias("_seen_after"))
+              .join(run_steps, "inventory_date"))
     had_before = F.col("_seen_before") == F.col("_prev_run")
-    added = listed.where(F.col("_prev_run").isNotNull()
-                         & (F.col("_seen_before").isNull() | ~had_before))
-    modified = listed.where(had_before & (F.col("etag") != F.col("_etag_before")))
-    deleted = listed.where(F.col("_next_run").isNotNull()
-                           & (F.col("_seen_after").isNull()
-                              | (F.col("_seen_after") != F.col("_next_run"))))
-    return (added.select("inventory_date", *BLOB_KEY, F.lit("added").alias("change"))
-            .unionByName(modified.select("inventory_date", *BLOB_KEY,
-                                         F.lit("modified").alias("change")))
-            .unionByName(deleted.select(F.col("_next_run").alias("inventory_date"), *BLOB_KEY,
-                                        F.lit("deleted").alias("change"))))
+    added = F.col("_prev_run").isNotNull() & (F.col("_seen_before").isNull() | ~had_before)
+    modified = had_before & (F.col("etag") != F.col("_etag_before"))
+    deleted = F.col("_next_run").isNotNull() & (
+        F.col("_seen_after").isNull() | (F.col("_seen_after") != F.col("_next_run")))
+
+    def change(cond, day: str, kind: str):
+        return F.when(cond, F.struct(F.col(day).alias("day"), F.lit(kind).alias("kind")))
+
+    # A listed blob can be added (or modified) in its run and deleted in the next one:
+    # every change of a row is emitted from one pass over the history.
+    changes = F.filter(F.array(change(added, "inventory_date", "added"),
+                               change(modified, "inventory_date", "modified"),
+                               change(deleted, "_next_run", "deleted")),
+                       lambda c: c.isNotNull())
+    return (listed.select(*BLOB_KEY, F.explode(changes).alias("_c"))
+            .select(F.col("_c.day").alias("inventory_date"), *BLOB_KEY,
+                    F.col("_c.kind").alias("change")))
 
 
 SUCCESSFUL_READ_STATUSES = ["200", "206", "304"]
@@ -114,7 +127,8 @@ def cold_blobs(inventory: DataFrame, logs: DataFrame, days: int = 14) -> DataFra
     made distinct before the anti join, so a hot object (a tenth of all requests) becomes
     one row per task before the shuffle instead of a skewed join key.
     """
-    latest = latest_run(inventory).where(F.col("content_length") > 0)
+    latest = latest_run(inventory, ["content_length", "access_tier", "last_modified"]) \
+        .where(F.col("content_length") > 0)
     # Midnight UTC of the run day, whatever the session time zone.
     run_start = F.from_utc_timestamp(
         F.to_timestamp(latest_run_date(inventory)), F.current_timezone())
@@ -135,7 +149,7 @@ def owner_usage(containers: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Blobs are first totalled per container, so the join sees one row per container.
     """
-    per_container = (latest_run(inventory)
+    per_container = (latest_run(inventory, ["content_length"])
                      .groupBy("account_name", "container_name")
                      .agg(F.count(F.lit(1)).alias("_blobs"),
                           F.sum("content_length").alias("_bytes")))
