@@ -33,6 +33,12 @@ def cold_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.cold_blobs(_inventory(spark, tables_dir), logs, days=14)
 
 
+def hot_tier_blobs_rarely_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot-tier blobs read at most once in the 30 days before the latest run."""
+    logs = read_table_files(spark, tables_dir, "storage_blob_logs")
+    return plan.rarely_read_hot_blobs(_inventory(spark, tables_dir), logs, days=30, max_reads=1)
+
+
 def owner_storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Containers, blobs and bytes per metadata owner, latest run."""
     containers = read_table_files(spark, tables_dir, "blob_containers")

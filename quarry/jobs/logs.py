@@ -87,6 +87,11 @@ def log_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.status_pivot(_logs(spark, tables_dir))
 
 
+def log_egress_by_container_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes sent per account, container and day."""
+    return plan.egress_by_container_daily(_logs(spark, tables_dir))
+
+
 def trailing_window_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records of the day ending at the report instant."""
     return trailing_window(_logs(spark, tables_dir), "time_generated", as_of=AS_OF)

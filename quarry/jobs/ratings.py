@@ -75,3 +75,8 @@ def country_rating_median_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def country_distinct_sites_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct rated sites per country."""
     return plan.country_distinct_sites(_ratings(spark, tables_dir))
+
+
+def country_rating_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings count and mean per country and day."""
+    return plan.country_daily_trend(_ratings(spark, tables_dir))

@@ -144,6 +144,32 @@ def cold_blobs(inventory: DataFrame, logs: DataFrame, days: int = 14) -> DataFra
             .select(*BLOB_KEY, "content_length", "access_tier", "last_modified"))
 
 
+def rarely_read_hot_blobs(inventory: DataFrame, logs: DataFrame, days: int = 30,
+                          max_reads: int = 1) -> DataFrame:
+    """Non-empty Hot-tier blobs of the latest run read successfully at most ``max_reads``
+    times in the ``days`` before the run: candidates for a cooler tier.
+
+    Reads are counted per object key first (map-side combined, so the hottest object is one
+    row per task), then joined to the latest listing.
+    """
+    latest = (latest_run(inventory, ["content_length", "access_tier", "last_modified"])
+              .where((F.col("content_length") > 0) & (F.col("access_tier") == "Hot")))
+    run_start = F.from_utc_timestamp(
+        F.to_timestamp(latest_run_date(inventory)), F.current_timezone())
+    reads = (logs.where((F.col("operation_name") == "GetBlob")
+                        & F.col("status_code").isin(*SUCCESSFUL_READ_STATUSES)
+                        & (F.col("time_generated")
+                           >= run_start - F.expr(f"INTERVAL {int(days)} DAYS"))
+                        & (F.col("time_generated") < run_start))
+             .groupBy("object_key").agg(F.count(F.lit(1)).alias("reads")))
+    keyed = latest.withColumn("object_key", F.concat(F.lit("/"), "account_name", F.lit("/"),
+                                                     "container_name", F.lit("/"), "blob_name"))
+    return (keyed.join(reads, "object_key", "left")
+            .select(*BLOB_KEY, "content_length", "last_modified",
+                    F.coalesce("reads", F.lit(0)).cast("bigint").alias("reads"))
+            .where(F.col("reads") <= max_reads))
+
+
 def owner_usage(containers: DataFrame, inventory: DataFrame) -> DataFrame:
     """Containers, blobs and bytes per owner from container metadata (latest run).
 
@@ -226,6 +252,18 @@ WHERE content_length > 0
   AND '/' || account_name || '/' || container_name || '/' || blob_name
       NOT IN (SELECT object_key FROM reads)"""
 
+RARELY_READ_HOT_BLOBS_SQL = _LATEST + """,
+r AS (SELECT timezone('UTC', max(inventory_date)::TIMESTAMP) AS run_start FROM blob_inventory),
+reads AS (SELECT object_key, count(*) AS reads FROM storage_blob_logs, r
+          WHERE operation_name = 'GetBlob' AND status_code IN ('200', '206', '304')
+            AND time_generated >= run_start - INTERVAL 30 DAY AND time_generated < run_start
+          GROUP BY object_key)
+SELECT account_name, container_name, blob_name, content_length, last_modified,
+       coalesce(reads, 0) AS reads
+FROM latest LEFT JOIN reads
+  ON '/' || account_name || '/' || container_name || '/' || blob_name = reads.object_key
+WHERE content_length > 0 AND access_tier = 'Hot' AND coalesce(reads, 0) <= 1"""
+
 OWNER_USAGE_SQL = _LATEST + """,
 per_container AS (SELECT account_name, container_name, count(*) AS blobs,
                          sum(content_length) AS bytes FROM latest GROUP BY 1, 2)

@@ -122,8 +122,9 @@ def latest_access_per_object(logs: DataFrame) -> DataFrame:
     """Each object's latest request (ties: greatest correlation id) and its request count.
 
     One aggregate: the maximum of a struct ordered by (time, correlation id) carries the
-    latest record's columns, and it combines map-side like any other maximum, so the hottest
-    object needs no sort.
+    latest record's columns. It combines map-side like any other maximum, so the hottest
+    object is one row per task before the shuffle (the struct's text fields make it a
+    sort-based aggregate within each task).
     """
     latest = F.max(F.struct("time_generated", "correlation_id", "operation_name",
                             "status_code", "caller_ip_address"))
@@ -168,6 +169,21 @@ def recent_records(logs: DataFrame, as_of: dt.datetime | str | None = None,
     return limit_rows(window, n, [F.desc("time_generated"), F.asc("correlation_id")])
 
 
+def egress_by_container_daily(logs: DataFrame) -> DataFrame:
+    """Requests and bytes sent per account, container and UTC day (egress cost per container).
+
+    The container is the second part of the object key; account-level requests have none.
+    """
+    records = distinct_records(logs, ["account_name", "object_key", "time_generated",
+                                      "response_body_size"])
+    return (records.groupBy("account_name",
+                            object_key_part("object_key", 2).alias("container_name"),
+                            utc_date("time_generated").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.coalesce(F.sum("response_body_size"), F.lit(0)).cast("bigint")
+                 .alias("bytes_out")))
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the raw table
 # ``storage_blob_logs``; the tests compare each report with its statement.
 
@@ -259,6 +275,13 @@ ALL_RECORDS_SQL = "SELECT * FROM storage_blob_logs"
 
 NOT_FOUND_RECORDS_SQL = "SELECT * FROM storage_blob_logs WHERE status_code = '404'"
 
+EGRESS_BY_CONTAINER_DAILY_SQL = _DISTINCT + """
+SELECT account_name,
+       NULLIF(split_part(regexp_replace(object_key, '^/', ''), '/', 2), '') AS container_name,
+       CAST(timezone('UTC', time_generated) AS DATE) AS day, count(*) AS requests,
+       coalesce(sum(response_body_size), 0)::BIGINT AS bytes_out
+FROM d GROUP BY 1, 2, 3"""
+
 HOURLY_ACCOUNT_COUNTS_SQL = _DISTINCT + f"""
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', time_generated))) AS window_start,
        timezone('UTC', date_trunc('hour', timezone('UTC', time_generated)))
