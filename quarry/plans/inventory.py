@@ -78,8 +78,9 @@ def changes_between_runs(inventory: DataFrame) -> DataFrame:
     """Blobs added, deleted or modified (new etag) between each run and the run before it.
 
     Runs are compared with the latest earlier run present, so a missing day is skipped.
-    One shuffle, by blob: rerun copies are collapsed and each blob's (short) history is
-    ordered within the same partitioning. The run in which a blob is seen before and after
+    Rerun copies are collapsed first by a hash aggregate that combines map-side (so even a
+    blob listed many times costs one row per task), then each blob's short history is
+    ordered by a window over the blob key. The run in which a blob is seen before and after
     is compared with the previous and next run overall, from the small table of run dates.
     No full outer join of whole listings is needed.
     """
@@ -88,9 +89,7 @@ def changes_between_runs(inventory: DataFrame) -> DataFrame:
     run_steps = runs.select("inventory_date",
                             F.lag("inventory_date").over(in_order).alias("_prev_run"),
                             F.lead("inventory_date").over(in_order).alias("_next_run"))
-    blobs = (inventory.select("inventory_date", *BLOB_KEY, "etag")
-             .repartition(*BLOB_KEY)
-             .distinct())
+    blobs = runs_by_blob(inventory, ["etag"])
     history = Window.partitionBy(*BLOB_KEY).orderBy("inventory_date")
     listed = (blobs.select("inventory_date", *BLOB_KEY, "etag",
                            F.lag("inventory_date").over(history).alias("_seen_before"),
