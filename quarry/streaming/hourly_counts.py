@@ -1,7 +1,9 @@
 """Hourly request and failure counts per account over log records arriving as a stream.
 
 Exact repeats of a record are dropped with streaming deduplication on the record's digest
-and its event time. The watermark (``lateness``, longer than the latest arrival seen in
+and its event time. Streaming deduplication has no map-side step, so copies are first
+collapsed within each task's Arrow batches (a stateless pre-combine); a record copied many
+times then reaches the shuffle about once per task, not once per copy. The watermark (``lateness``, longer than the latest arrival seen in
 practice, about four days) bounds that state: digests older than the watermark are evicted.
 Each micro-batch's newly seen records are counted per (hour, account) and written as that
 batch's own partition (replaced if the batch is replayed after a failure), so final counts
@@ -41,7 +43,14 @@ def run_hourly_counts_stream(logs: DataFrame, state_dir: str,
     """Process every available log file and return the hourly counts so far."""
     spark: SparkSession = logs.sparkSession
     digest = record_fingerprint(logs).alias("record_digest")
-    unique = (logs.select(digest, "time_generated", "account_name", "status_code")
+    keyed = logs.select(digest, "time_generated", "account_name", "status_code")
+
+    def drop_repeats_in_batch(batches):
+        # Defined here so it is shipped by value: executors need only pandas.
+        for pdf in batches:
+            yield pdf.drop_duplicates(subset=["record_digest", "time_generated"])
+
+    unique = (keyed.mapInPandas(drop_repeats_in_batch, keyed.schema)
               .withWatermark("time_generated", lateness)
               .dropDuplicates(["record_digest", "time_generated"]))
 
