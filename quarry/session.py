@@ -7,6 +7,7 @@ streaming, and no web UI.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a file system every executor sees (HDFS, an object store).
     """
     root = _configured_root(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared file system.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
+        root = _configured_root(spark)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs "

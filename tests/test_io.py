@@ -48,6 +48,17 @@ def test_csv_empty_result_keeps_header(spark, tmp_path):
     assert open(os.path.join(path, files[0])).read().strip() == "name,note,at,amount,score"
 
 
+def test_csv_empty_folder_write_keeps_header(spark, tmp_path):
+    df = spark.createDataFrame([], SCHEMA).repartition(3)
+    path = str(tmp_path / "empty_folder")
+    write_csv(df, path)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert files
+    assert all(open(os.path.join(path, f)).read().strip() == "name,note,at,amount,score"
+               for f in files)
+    assert read_csv(spark, path, schema=df.schema).count() == 0
+
+
 def test_csv_reordered_header_is_an_error(spark, tmp_path):
     path = tmp_path / "swapped.csv"
     path.write_text("note,name\nx,y\n")
