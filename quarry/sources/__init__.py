@@ -1,0 +1 @@
+"""Reading and writing: tables folders, named tables, CSV, file listings, publishing, file loads."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from quarry.sources.csv import WRITE_OPTIONS
 
 
-class _FileSystem:
+class HadoopFileSystem:
     """The Hadoop file system of a path (local disk, HDFS or an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -87,7 +87,7 @@ class Publisher:
         dest = f"{parent}/{name}"
         run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         staging = f"{parent}/.{name}.staging-{run}"
-        fs = _FileSystem(self.spark, dest)
+        fs = HadoopFileSystem(self.spark, dest)
         if parent:
             fs.mkdirs(parent)
 

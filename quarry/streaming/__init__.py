@@ -1,0 +1 @@
+"""Structured Streaming versions of the reports, over files arriving in a folder."""
