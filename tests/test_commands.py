@@ -67,3 +67,16 @@ def test_recent_logs_command_empty_and_failure(tmp_path):
                  "--output", str(out))
     assert failed.returncode != 0
     assert len(read(out / "logs.csv")) == 1
+
+
+def test_report_command_runs_a_named_report(tmp_path):
+    out = tmp_path / "sessions"
+    done = run("report", "--report", "log_caller_sessions", "--tables", data_dir("odd"),
+               "--output", str(out), "--format", "csv", "--single-file")
+    assert done.returncode == 0, done.stderr
+    rows = read(out / "log_caller_sessions.csv")
+    assert rows[0] == ["caller_ip", "session_start", "session_end", "requests"]
+    assert run("report", "--report", "no_such_report", "--tables", data_dir("odd"),
+               "--output", str(out)).returncode != 0
+    listed = run("report", "--list")
+    assert listed.returncode == 0 and "top_categories_report" in listed.stdout.split()
