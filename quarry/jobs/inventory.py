@@ -27,6 +27,11 @@ def inventory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.changes_between_runs(_inventory(spark, tables_dir))
 
 
+def inventory_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blobs whose access tier changed since the previous run."""
+    return plan.tier_changes(_inventory(spark, tables_dir))
+
+
 def cold_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty blobs nobody read successfully in the 14 days before the latest run."""
     logs = read_table_files(spark, tables_dir, "storage_blob_logs")

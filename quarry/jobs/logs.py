@@ -92,6 +92,11 @@ def log_egress_by_container_daily(spark: SparkSession, tables_dir: str) -> DataF
     return plan.egress_by_container_daily(_logs(spark, tables_dir))
 
 
+def log_requests_by_user_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and bytes sent per account and client family."""
+    return plan.requests_by_user_agent(_logs(spark, tables_dir))
+
+
 def trailing_window_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records of the day ending at the report instant."""
     return trailing_window(_logs(spark, tables_dir), "time_generated", as_of=AS_OF)

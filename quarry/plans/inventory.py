@@ -116,6 +116,29 @@ def changes_between_runs(inventory: DataFrame) -> DataFrame:
                     F.col("_c.kind").alias("change")))
 
 
+def tier_changes(inventory: DataFrame) -> DataFrame:
+    """Blobs whose access tier differs from the one listed in the run before (null counts as
+    a tier of its own), with the old and new tier.
+
+    Only blobs listed in both runs compare; the previous run is the latest earlier run
+    present. Same plan as ``changes_between_runs``: copies collapsed map-side, then one
+    window over each blob's short history.
+    """
+    runs = inventory.select("inventory_date").distinct()
+    run_steps = runs.select("inventory_date", F.lag("inventory_date").over(
+        Window.orderBy("inventory_date")).alias("_prev_run"))
+    history = Window.partitionBy(*BLOB_KEY).orderBy("inventory_date")
+    listed = (runs_by_blob(inventory, ["access_tier"])
+              .select("inventory_date", *BLOB_KEY, "access_tier",
+                      F.lag("inventory_date").over(history).alias("_seen_before"),
+                      F.lag("access_tier").over(history).alias("old_tier"))
+              .join(run_steps, "inventory_date"))
+    changed = ((F.col("_seen_before") == F.col("_prev_run"))
+               & ~F.col("old_tier").eqNullSafe(F.col("access_tier")))
+    return listed.where(changed).select("inventory_date", *BLOB_KEY, "old_tier",
+                                        F.col("access_tier").alias("new_tier"))
+
+
 SUCCESSFUL_READ_STATUSES = ["200", "206", "304"]
 
 
@@ -240,6 +263,18 @@ paired AS (
    AND c.container_name = e.container_name AND c.blob_name = e.blob_name)
 SELECT * FROM paired WHERE change IS NOT NULL"""
 
+TIER_CHANGES_SQL = """
+WITH runs AS (SELECT DISTINCT inventory_date, account_name, container_name, blob_name,
+                     access_tier FROM blob_inventory),
+dates AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev
+          FROM (SELECT DISTINCT inventory_date AS d FROM runs))
+SELECT c.inventory_date, c.account_name, c.container_name, c.blob_name,
+       p.access_tier AS old_tier, c.access_tier AS new_tier
+FROM runs c JOIN dates ON c.inventory_date = dates.d
+JOIN runs p ON p.inventory_date = dates.prev AND p.account_name = c.account_name
+ AND p.container_name = c.container_name AND p.blob_name = c.blob_name
+WHERE p.access_tier IS DISTINCT FROM c.access_tier"""
+
 COLD_BLOBS_SQL = _LATEST + """,
 r AS (SELECT timezone('UTC', max(inventory_date)::TIMESTAMP) AS run_start FROM blob_inventory),
 reads AS (SELECT DISTINCT object_key FROM storage_blob_logs, r

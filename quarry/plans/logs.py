@@ -184,6 +184,23 @@ def egress_by_container_daily(logs: DataFrame) -> DataFrame:
                  .alias("bytes_out")))
 
 
+def user_agent_family(c: str = "user_agent_header"):
+    """The client's product token: the user agent up to its first '/' or space."""
+    token = F.regexp_extract(F.col(c), r"^([^/ ]+)", 1)
+    return F.when(token != "", token)
+
+
+def requests_by_user_agent(logs: DataFrame) -> DataFrame:
+    """Requests, failures and bytes sent per account and client family (user-agent product)."""
+    records = distinct_records(logs, ["account_name", "user_agent_header", "status_code",
+                                      "response_body_size"])
+    return (records.groupBy("account_name", user_agent_family().alias("client"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(is_failed_status()).alias("failed"),
+                 F.coalesce(F.sum("response_body_size"), F.lit(0)).cast("bigint")
+                 .alias("bytes_out")))
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the raw table
 # ``storage_blob_logs``; the tests compare each report with its statement.
 
@@ -282,6 +299,13 @@ SELECT account_name,
        coalesce(sum(response_body_size), 0)::BIGINT AS bytes_out
 FROM d GROUP BY 1, 2, 3"""
 
+REQUESTS_BY_USER_AGENT_SQL = _DISTINCT + f"""
+SELECT account_name,
+       NULLIF(regexp_extract(user_agent_header, '^([^/ ]+)', 1), '') AS client,
+       count(*) AS requests, count(*) FILTER (WHERE {_FAILED}) AS failed,
+       coalesce(sum(response_body_size), 0)::BIGINT AS bytes_out
+FROM d GROUP BY 1, 2"""
+
 HOURLY_ACCOUNT_COUNTS_SQL = _DISTINCT + f"""
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', time_generated))) AS window_start,
        timezone('UTC', date_trunc('hour', timezone('UTC', time_generated)))
