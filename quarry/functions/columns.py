@@ -78,14 +78,21 @@ def hour_start(ts: str | Column) -> Column:
     return F.window(_col(ts), "1 hour").start
 
 
-def record_fingerprint(df: DataFrame) -> Column:
-    """A 256-bit digest of a whole record, equal exactly when all columns are equal.
-
-    Nulls are left out of the JSON form while empty strings stay in it, so null and '' differ;
-    timestamps keep their microseconds. Grouping on the 32-byte digest lets a shuffle move a
-    narrow key instead of every column of a wide record.
+def record_fingerprint(df: DataFrame) -> list[Column]:
+    """A 128-bit digest of a whole record, as two BIGINT columns ``_digest_a``, ``_digest_b``.
+
+    Each column contributes its null flag and its value, in column order, so a null and an
+    empty string differ and values cannot shift between columns. Two 64-bit xxHash chains
+    with different seeds give 128 bits: among 10^12 distinct records the expected number of
+    colliding pairs is about 10^-15. Negative zero is folded into zero, so equal numbers
+    digest equally. Grouping on two longs lets a shuffle move 16 bytes per record instead of
+    every column of a wide record, and the digest is computed in generated code.
     """
-    record = F.struct(*[F.col(f"`{name}`") for name in df.columns])
-    text = F.to_json(record, {"timestampFormat": MICROS_TIMESTAMP,
-                              "timestampNTZFormat": MICROS_TIMESTAMP_NTZ})
-    return F.unhex(F.sha2(text, 256))
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        parts += [F.isnull(c), c]
+    return [F.xxhash64(*parts).alias("_digest_a"),
+            F.xxhash64(F.lit("second digest"), *parts).alias("_digest_b")]

@@ -42,17 +42,18 @@ def run_hourly_counts_stream(logs: DataFrame, state_dir: str,
                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Process every available log file and return the hourly counts so far."""
     spark: SparkSession = logs.sparkSession
-    digest = record_fingerprint(logs).alias("record_digest")
-    keyed = logs.select(digest, "time_generated", "account_name", "status_code")
+    keyed = logs.select(*record_fingerprint(logs), "time_generated", "account_name",
+                        "status_code")
+    keys = ["_digest_a", "_digest_b", "time_generated"]
 
     def drop_repeats_in_batch(batches):
         # Defined here so it is shipped by value: executors need only pandas.
         for pdf in batches:
-            yield pdf.drop_duplicates(subset=["record_digest", "time_generated"])
+            yield pdf.drop_duplicates(subset=keys)
 
     unique = (keyed.mapInPandas(drop_repeats_in_batch, keyed.schema)
               .withWatermark("time_generated", lateness)
-              .dropDuplicates(["record_digest", "time_generated"]))
+              .dropDuplicates(keys))
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         (_hourly_partials(batch).withColumn("stream_batch", F.lit(batch_id))

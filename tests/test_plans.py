@@ -48,7 +48,7 @@ def test_dedup_shuffles_digest_not_whole_records(spark):
     df = logs.log_status_pivot(spark, data_dir("odd"))
     plan = executed(df)
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("hashpartitioning(_record_digest" in line for line in exchanges)
+    assert any("hashpartitioning(_digest_a" in line for line in exchanges)
     assert not any("user_agent_header" in line for line in exchanges)
     assert "SortAggregate" not in plan
 
