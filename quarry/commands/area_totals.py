@@ -30,13 +30,16 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="destination folder of the report")
     p.add_argument("--times", type=int, default=2000,
                    help="enlargement factor; 1 or less means 1 (default 2000)")
+    p.add_argument("--materialize-copies", action="store_true",
+                   help="make the copies for real and total them (a load test; same result)")
     return p
 
 
 def main(spark: SparkSession, args: argparse.Namespace) -> None:
     orders = read_input(spark, args.input)
     require_columns(orders, ["area_id", "price", "quantity"], "order lines")
-    totals = area_totals(typed(orders, ORDER_TYPES), times=args.times)
+    totals = area_totals(typed(orders, ORDER_TYPES), times=args.times,
+                         materialize_copies=args.materialize_copies)
     publish(totals, args.output, single_file_name="area_totals.csv",
             order_by=[F.asc("area_id")])
 

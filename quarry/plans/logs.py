@@ -93,9 +93,20 @@ SLOW_REQUEST_COLUMNS = ["correlation_id", "time_generated", "account_name", "ope
 
 
 def slowest_requests(logs: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` slowest distinct requests (ties: correlation id, then time)."""
+    """The ``n`` slowest distinct requests (ties: correlation id, then time).
+
+    Only candidates are deduplicated: every one of the ``n`` slowest distinct records has a
+    duration at least the ``n``-th largest *distinct duration value* (``n`` distinct values
+    each belong to at least one distinct record). That cutoff comes from a top-n over the
+    distinct durations (a one-column aggregate, combined map-side), so the wide records that
+    reach a shuffle are only those at or above it.
+    """
     timed = logs.where(F.col("duration_ms").isNotNull())
-    records = distinct_records(timed, SLOW_REQUEST_COLUMNS)
+    cutoff = (timed.select("duration_ms").distinct()
+              .orderBy(F.desc("duration_ms")).limit(n)
+              .agg(F.min("duration_ms"))).scalar()
+    records = distinct_records(timed.where(F.col("duration_ms") >= cutoff),
+                               SLOW_REQUEST_COLUMNS)
     return limit_rows(records, n, [F.desc("duration_ms"), F.asc("correlation_id"),
                                    F.asc("time_generated")])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import AMOUNT, as_text, line_amount, round_half_even
 from quarry.operators.aggregate import group_sum_product, merge_totals, sum_product
+from quarry.operators.combine import replicate
 from quarry.operators.ranking import top_k_per_group
 
 
@@ -61,14 +62,20 @@ def merged_area_totals(partials: DataFrame) -> DataFrame:
     return merge_totals(partials.select("area_id", "total_amount"), "area_id", "total_amount")
 
 
-def area_totals(orders: DataFrame, times: int = 1) -> DataFrame:
+def area_totals(orders: DataFrame, times: int = 1, materialize_copies: bool = False) -> DataFrame:
     """Area totals of the orders enlarged ``times`` times, rounded once, ordered by area.
 
     Enlarging by n copies multiplies every area's sum by n exactly (decimal arithmetic), so
-    the copies are folded into the total instead of being materialised; use
-    ``operators.replicate`` when the copies themselves are wanted, e.g. for load tests.
+    by default the copies are folded into the total. ``materialize_copies`` makes the n
+    copies for real (``operators.replicate``) and totals them, as a load test of the same
+    result.
     """
     n = max(int(times), 1)
+    if materialize_copies:
+        return (area_totals_unrounded(replicate(orders, n))
+                .select("area_id", round_half_even("total_amount", 2).cast(AMOUNT)
+                        .alias("total_amount"))
+                .orderBy("area_id"))
     totals = area_totals_unrounded(orders)
     scaled = (F.col("total_amount") * F.lit(n).cast("decimal(20,0)")).cast(AMOUNT)
     return (totals.select("area_id", round_half_even(scaled, 2).cast(AMOUNT)

@@ -147,3 +147,18 @@ def test_log_table_has_declared_schema(spark):
     logs = spark.read.parquet(f"{data_dir('odd')}/storage_blob_logs.parquet")
     assert [(f.name, f.dataType) for f in logs.schema.fields] == \
         [(f.name, f.dataType) for f in schemas.BLOB_LOGS.fields]
+
+
+def test_slowest_requests_with_tied_and_repeated_durations(spark):
+    base = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    logs = spark.read.parquet(f"{data_dir('odd')}/storage_blob_logs.parquet").limit(1)
+    row = logs.first().asDict()
+    # Made-up records: the slowest one repeated many times, then ties on duration.
+    recs = [{**row, "correlation_id": "slow", "duration_ms": 900.0, "time_generated": base}] * 7
+    recs += [{**row, "correlation_id": f"c{i}", "duration_ms": 500.0,
+              "time_generated": base + dt.timedelta(seconds=i)} for i in range(5)]
+    recs += [{**row, "correlation_id": "fast", "duration_ms": 1.0, "time_generated": base}]
+    df = spark.createDataFrame(recs, schemas.BLOB_LOGS)
+    got = [(r.correlation_id, r.duration_ms) for r in plan.slowest_requests(df, n=3).collect()]
+    assert got == [("slow", 900.0), ("c0", 500.0), ("c1", 500.0)]
+    assert len(plan.slowest_requests(df, n=50).collect()) == 7

@@ -44,8 +44,8 @@ def test_area_totals_ordered_numerically(orders, times, expected):
 
 def test_area_totals_equal_totals_of_real_copies(orders):
     folded = values(plan.area_totals(orders, 7))
-    copied = values(plan.area_totals(replicate(orders, 7), 1))
-    assert folded == copied
+    assert folded == values(plan.area_totals(replicate(orders, 7), 1))
+    assert folded == values(plan.area_totals(orders, 7, materialize_copies=True))
 
 
 def test_any_split_merges_to_the_whole(orders):
