@@ -16,12 +16,10 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.commands.common import base_parser, run
-from quarry.plans.logs import recent_records
-from quarry.sources.publish import publish
+from quarry.plans.logs import export_recent
 from quarry.sources.tables import read_table
 
 
@@ -42,10 +40,8 @@ def main(spark: SparkSession, args: argparse.Namespace) -> None:
         logs = read_table(spark, "recent_logs_source", schemas.BLOB_LOGS)
     else:
         logs = read_table(spark, args.table, schemas.BLOB_LOGS)
-    records = recent_records(logs, as_of=args.as_of,
-                             duration=dt.timedelta(hours=args.duration_hours), n=args.n)
-    publish(records, args.output, single_file_name="logs.csv",
-            order_by=[F.desc("time_generated"), F.asc("correlation_id")])
+    export_recent(logs, args.output, as_of=args.as_of,
+                  duration=dt.timedelta(hours=args.duration_hours), n=args.n)
 
 
 def console_main() -> int:

@@ -131,8 +131,6 @@ def table_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the ten most recent records of the last day as one CSV file; read it back."""
-    records = plan.recent_records(_logs(spark, tables_dir), as_of=AS_OF, n=10)
     dest = work_dir(spark, "recent_logs") + "/export"
-    publish(records, dest, single_file_name="logs.csv",
-            order_by=[F.desc("time_generated"), F.asc("correlation_id")])
+    plan.export_recent(_logs(spark, tables_dir), dest, as_of=AS_OF, n=10)
     return read_csv(spark, dest, schema=schemas.BLOB_LOGS, multi_line=True)

@@ -29,6 +29,7 @@ from quarry.operators.ranking import limit_rows, top_k_per_group
 from quarry.operators.sessions import sessionize
 from quarry.operators.sketches import approx_distinct, approx_quantiles
 from quarry.operators.time_window import trailing_window
+from quarry.sources.publish import publish
 
 
 def deduplicated(logs: DataFrame) -> DataFrame:
@@ -212,6 +213,17 @@ def requests_by_user_agent(logs: DataFrame) -> DataFrame:
                  .alias("bytes_out")))
 
 
+def export_recent(logs: DataFrame, dest: str, as_of: dt.datetime | str | None = None,
+                  duration: dt.timedelta = dt.timedelta(days=1), n: int = 10) -> str:
+    """Publish the ``n`` most recent records of the period as one CSV file ``logs.csv`` in
+    ``dest`` (newest first; a header even when no record qualifies), replacing the previous
+    export only once the new file is complete. Returns ``dest``.
+    """
+    records = recent_records(logs, as_of, duration, n)
+    return publish(records, dest, single_file_name="logs.csv",
+                   order_by=[F.desc("time_generated"), F.asc("correlation_id")])
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the raw table
 # ``storage_blob_logs``; the tests compare each report with its statement.
 

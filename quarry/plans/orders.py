@@ -62,25 +62,23 @@ def merged_area_totals(partials: DataFrame) -> DataFrame:
     return merge_totals(partials.select("area_id", "total_amount"), "area_id", "total_amount")
 
 
-def area_totals(orders: DataFrame, times: int = 1, materialize_copies: bool = False) -> DataFrame:
-    """Area totals of the orders enlarged ``times`` times, rounded once, ordered by area.
-
-    Enlarging by n copies multiplies every area's sum by n exactly (decimal arithmetic), so
-    by default the copies are folded into the total. ``materialize_copies`` makes the n
-    copies for real (``operators.replicate``) and totals them, as a load test of the same
-    result.
+def area_totals(orders: DataFrame, times: int = 1, materialize_copies: bool = False,
+                key: str = "area_id", price: str = "price",
+                quantity: str = "quantity") -> DataFrame:
+    """Totals of ``price * quantity`` per ``key`` of the orders enlarged ``times`` times,
+    rounded once (half to even, two places), ordered by key.
+
+    Enlarging by n copies multiplies every sum by n exactly (decimal arithmetic), so by
+    default the copies are folded into the total. ``materialize_copies`` makes the n copies
+    for real (``operators.replicate``) and totals them, as a load test of the same result.
     """
     n = max(int(times), 1)
-    if materialize_copies:
-        return (area_totals_unrounded(replicate(orders, n))
-                .select("area_id", round_half_even("total_amount", 2).cast(AMOUNT)
-                        .alias("total_amount"))
-                .orderBy("area_id"))
-    totals = area_totals_unrounded(orders)
-    scaled = (F.col("total_amount") * F.lit(n).cast("decimal(20,0)")).cast(AMOUNT)
-    return (totals.select("area_id", round_half_even(scaled, 2).cast(AMOUNT)
-                          .alias("total_amount"))
-            .orderBy("area_id"))
+    source = replicate(orders, n) if materialize_copies else orders
+    totals = group_sum_product(source, key, price, quantity, "total_amount")
+    scale = 1 if materialize_copies else n
+    scaled = (F.col("total_amount") * F.lit(scale).cast("decimal(20,0)")).cast(AMOUNT)
+    return (totals.select(key, round_half_even(scaled, 2).cast(AMOUNT).alias("total_amount"))
+            .orderBy(key))
 
 
 def top_items_per_area(orders: DataFrame, k: int = 3) -> DataFrame:
