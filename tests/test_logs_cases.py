@@ -102,7 +102,7 @@ def test_recent_records_empty_window(spark):
     assert plan.recent_records(logs, as_of="2030-01-01T00:00:00Z").count() == 0
 
 
-@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+@pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
 def test_percentiles_within_a_tenth_of_a_percent(spark, tables):
     logs = spark.read.parquet(f"{data_dir(tables)}/storage_blob_logs.parquet")
     exact = {}
@@ -122,7 +122,7 @@ def test_percentiles_within_a_tenth_of_a_percent(spark, tables):
             assert ranks and min(abs(r - target) for r in ranks) <= slack
 
 
-@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+@pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
 def test_distinct_callers_within_five_percent(spark, tables):
     logs = spark.read.parquet(f"{data_dir(tables)}/storage_blob_logs.parquet")
     exact = {r[0]: (r[1], r[2]) for r in logs.groupBy("account_name").agg(
