@@ -37,11 +37,17 @@ def deduplicated(logs: DataFrame) -> DataFrame:
     return distinct_records(logs)
 
 
-def operation_summary(logs: DataFrame) -> DataFrame:
+def _distinct(logs: DataFrame, columns: list[str], deduplicated: bool) -> DataFrame:
+    """The needed columns of distinct records; a table already free of repeats (for example
+    one written from ``deduplicated``) is only projected, with no shuffle."""
+    return logs.select(*columns) if deduplicated else distinct_records(logs, columns)
+
+
+def operation_summary(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests, failures, bytes in and out and mean duration per account, operation, day."""
-    records = distinct_records(logs, ["account_name", "operation_name", "time_generated",
-                                      "status_code", "request_body_size",
-                                      "response_body_size", "duration_ms"])
+    records = _distinct(logs, ["account_name", "operation_name", "time_generated",
+                               "status_code", "request_body_size", "response_body_size",
+                               "duration_ms"], deduplicated)
     return (records.groupBy("account_name", "operation_name",
                             utc_date("time_generated").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -53,9 +59,10 @@ def operation_summary(logs: DataFrame) -> DataFrame:
                  F.avg("duration_ms").alias("mean_duration_ms")))
 
 
-def latency_percentiles(logs: DataFrame, fractions=(0.5, 0.95, 0.99)) -> DataFrame:
+def latency_percentiles(logs: DataFrame, fractions=(0.5, 0.95, 0.99),
+                        deduplicated: bool = False) -> DataFrame:
     """Approximate 50th, 95th and 99th percentile of duration per operation."""
-    records = distinct_records(logs, ["operation_name", "duration_ms"])
+    records = _distinct(logs, ["operation_name", "duration_ms"], deduplicated)
     q = approx_quantiles("duration_ms", fractions)
     names = [f"p{round(f * 100)}_ms" for f in fractions]
     return (records.groupBy("operation_name")
@@ -71,18 +78,18 @@ def distinct_callers(logs: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("requests")))
 
 
-def top_objects(logs: DataFrame, k: int = 10) -> DataFrame:
+def top_objects(logs: DataFrame, k: int = 10, deduplicated: bool = False) -> DataFrame:
     """Each account's ``k`` most requested objects (ties: object key ascending)."""
-    records = distinct_records(logs, ["account_name", "object_key"])
+    records = _distinct(logs, ["account_name", "object_key"], deduplicated)
     counts = records.groupBy("account_name", "object_key").agg(
         F.count(F.lit(1)).alias("requests"))
     return top_k_per_group(counts, "account_name",
                            [F.desc("requests"), F.asc("object_key")], k, rank_alias="obj_rank")
 
 
-def error_rate_by_hour(logs: DataFrame) -> DataFrame:
+def error_rate_by_hour(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests, failures and failure share per UTC clock hour."""
-    records = distinct_records(logs, ["time_generated", "status_code"])
+    records = _distinct(logs, ["time_generated", "status_code"], deduplicated)
     return (records.groupBy(hour_start("time_generated").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(is_failed_status()).alias("errors"))
@@ -93,7 +100,7 @@ SLOW_REQUEST_COLUMNS = ["correlation_id", "time_generated", "account_name", "ope
                         "object_key", "status_code", "duration_ms"]
 
 
-def slowest_requests(logs: DataFrame, n: int = 10) -> DataFrame:
+def slowest_requests(logs: DataFrame, n: int = 10, deduplicated: bool = False) -> DataFrame:
     """The ``n`` slowest distinct requests (ties: correlation id, then time).
 
     Only candidates are deduplicated: every one of the ``n`` slowest distinct records has a
@@ -106,24 +113,25 @@ def slowest_requests(logs: DataFrame, n: int = 10) -> DataFrame:
     cutoff = (timed.select("duration_ms").distinct()
               .orderBy(F.desc("duration_ms")).limit(n)
               .agg(F.min("duration_ms"))).scalar()
-    records = distinct_records(timed.where(F.col("duration_ms") >= cutoff),
-                               SLOW_REQUEST_COLUMNS)
+    records = _distinct(timed.where(F.col("duration_ms") >= cutoff), SLOW_REQUEST_COLUMNS,
+                        deduplicated)
     return limit_rows(records, n, [F.desc("duration_ms"), F.asc("correlation_id"),
                                    F.asc("time_generated")])
 
 
-def caller_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+def caller_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
+                    deduplicated: bool = False) -> DataFrame:
     """Sessions of each caller address: runs of requests with no gap over ``gap``."""
-    records = distinct_records(logs, ["caller_ip_address", "time_generated"])
+    records = _distinct(logs, ["caller_ip_address", "time_generated"], deduplicated)
     callers = records.select(caller_address().alias("caller_ip"), "time_generated")
     return sessionize(callers, "caller_ip", "time_generated", gap)
 
 
-def auth_failures_by_caller(logs: DataFrame) -> DataFrame:
+def auth_failures_by_caller(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """403 responses per caller address and authentication type, with first and last time."""
     denied = logs.where(F.col("status_code") == "403")
-    records = distinct_records(denied, ["caller_ip_address", "authentication_type",
-                                        "time_generated"])
+    records = _distinct(denied, ["caller_ip_address", "authentication_type",
+                                 "time_generated"], deduplicated)
     return (records.groupBy(caller_address().alias("caller_ip"), "authentication_type")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.min("time_generated").alias("first_seen"),
@@ -150,19 +158,19 @@ def latest_access_per_object(logs: DataFrame) -> DataFrame:
                     "requests"))
 
 
-def missing_object_reads(logs: DataFrame) -> DataFrame:
+def missing_object_reads(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """404 responses per account and container, with the number of distinct objects."""
     missing = logs.where(F.col("status_code") == "404")
-    records = distinct_records(missing, ["object_key"])
+    records = _distinct(missing, ["object_key"], deduplicated)
     return (records.groupBy(object_key_part("object_key", 1).alias("account_name"),
                             object_key_part("object_key", 2).alias("container_name"))
             .agg(F.count(F.lit(1)).alias("misses"),
                  F.count_distinct("object_key").alias("distinct_objects")))
 
 
-def status_pivot(logs: DataFrame) -> DataFrame:
+def status_pivot(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests per operation with one column per status class (2xx to 5xx, other)."""
-    records = distinct_records(logs, ["operation_name", "status_code"])
+    records = _distinct(logs, ["operation_name", "status_code"], deduplicated)
     first = F.substring("status_code", 1, 1)
     classes = {f"s{d}xx": first == d for d in "2345"}
     other = ~F.coalesce(first.isin("2", "3", "4", "5"), F.lit(False))
@@ -181,13 +189,13 @@ def recent_records(logs: DataFrame, as_of: dt.datetime | str | None = None,
     return limit_rows(window, n, [F.desc("time_generated"), F.asc("correlation_id")])
 
 
-def egress_by_container_daily(logs: DataFrame) -> DataFrame:
+def egress_by_container_daily(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests and bytes sent per account, container and UTC day (egress cost per container).
 
     The container is the second part of the object key; account-level requests have none.
     """
-    records = distinct_records(logs, ["account_name", "object_key", "time_generated",
-                                      "response_body_size"])
+    records = _distinct(logs, ["account_name", "object_key", "time_generated",
+                               "response_body_size"], deduplicated)
     return (records.groupBy("account_name",
                             object_key_part("object_key", 2).alias("container_name"),
                             utc_date("time_generated").alias("day"))
@@ -202,10 +210,10 @@ def user_agent_family(c: str = "user_agent_header"):
     return F.when(token != "", token)
 
 
-def requests_by_user_agent(logs: DataFrame) -> DataFrame:
+def requests_by_user_agent(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests, failures and bytes sent per account and client family (user-agent product)."""
-    records = distinct_records(logs, ["account_name", "user_agent_header", "status_code",
-                                      "response_body_size"])
+    records = _distinct(logs, ["account_name", "user_agent_header", "status_code",
+                               "response_body_size"], deduplicated)
     return (records.groupBy("account_name", user_agent_family().alias("client"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(is_failed_status()).alias("failed"),

@@ -3,8 +3,9 @@
 Exact repeats of a record are dropped with streaming deduplication on the record's digest
 and its event time. Streaming deduplication has no map-side step, so copies are first
 collapsed within each task's Arrow batches (a stateless pre-combine); a record copied many
-times then reaches the shuffle about once per task, not once per copy. The watermark (``lateness``, longer than the latest arrival seen in
-practice, about four days) bounds that state: digests older than the watermark are evicted.
+times then reaches the shuffle about once per task, not once per copy. The watermark
+(``lateness``, longer than the latest arrival seen in practice, about four days) bounds the
+deduplication state: digests older than the watermark are evicted.
 Each micro-batch's newly seen records are counted per (hour, account) and written as that
 batch's own partition (replaced if the batch is replayed after a failure), so final counts
 are the sum over batches, and a late record adds to its own hour however late it comes.

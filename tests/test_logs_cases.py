@@ -162,3 +162,17 @@ def test_slowest_requests_with_tied_and_repeated_durations(spark):
     got = [(r.correlation_id, r.duration_ms) for r in plan.slowest_requests(df, n=3).collect()]
     assert got == [("slow", 900.0), ("c0", 500.0), ("c1", 500.0)]
     assert len(plan.slowest_requests(df, n=50).collect()) == 7
+
+
+@pytest.mark.parametrize("report", [plan.operation_summary, plan.top_objects,
+                                    plan.error_rate_by_hour, plan.slowest_requests,
+                                    plan.caller_sessions, plan.status_pivot,
+                                    plan.missing_object_reads, plan.latency_percentiles],
+                         ids=lambda f: f.__name__)
+def test_reports_over_a_deduplicated_table_skip_their_own_dedup(spark, report):
+    logs = spark.read.parquet(f"{data_dir('odd')}/storage_blob_logs.parquet")
+    once = plan.deduplicated(logs).cache()
+    want = sorted(map(repr, report(logs).collect()))
+    assert sorted(map(repr, report(once, deduplicated=True).collect())) == want
+    plan_text = report(once, deduplicated=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_digest_a" not in plan_text
