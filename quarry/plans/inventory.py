@@ -86,9 +86,11 @@ def changes_between_runs(inventory: DataFrame) -> DataFrame:
     """
     runs = inventory.select("inventory_date").distinct()
     in_order = Window.orderBy("inventory_date")
-    run_steps = runs.select("inventory_date",
-                            F.lag("inventory_date").over(in_order).alias("_prev_run"),
-                            F.lead("inventory_date").over(in_order).alias("_next_run"))
+    # One row per run date: bounded by the days covered, not by the data, so it is broadcast
+    # (a join on the date would send a whole run's rows to one task).
+    run_steps = F.broadcast(runs.select(
+        "inventory_date", F.lag("inventory_date").over(in_order).alias("_prev_run"),
+        F.lead("inventory_date").over(in_order).alias("_next_run")))
     blobs = runs_by_blob(inventory, ["etag"])
     history = Window.partitionBy(*BLOB_KEY).orderBy("inventory_date")
     listed = (blobs.select("inventory_date", *BLOB_KEY, "etag",
@@ -125,8 +127,9 @@ def tier_changes(inventory: DataFrame) -> DataFrame:
     window over each blob's short history.
     """
     runs = inventory.select("inventory_date").distinct()
-    run_steps = runs.select("inventory_date", F.lag("inventory_date").over(
-        Window.orderBy("inventory_date")).alias("_prev_run"))
+    # One row per run date (bounded by the days covered): broadcast, as in changes_between_runs.
+    run_steps = F.broadcast(runs.select("inventory_date", F.lag("inventory_date").over(
+        Window.orderBy("inventory_date")).alias("_prev_run")))
     history = Window.partitionBy(*BLOB_KEY).orderBy("inventory_date")
     listed = (runs_by_blob(inventory, ["access_tier"])
               .select("inventory_date", *BLOB_KEY, "access_tier",
