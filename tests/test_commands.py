@@ -80,3 +80,19 @@ def test_report_command_runs_a_named_report(tmp_path):
                "--output", str(out)).returncode != 0
     listed = run("report", "--list")
     assert listed.returncode == 0 and "top_categories_report" in listed.stdout.split()
+
+
+def test_country_report_reads_capitalised_headers_and_extra_columns(tmp_path):
+    ratings = tmp_path / "ratings.csv"
+    # Made-up ratings in the shape of a raw export: capitalised names, an extra column.
+    ratings.write_text("Site,Country,Category,Rating\n"
+                       "s1,A,lake,5\ns2,A,lake,4\ns3,A,lake,3\ns4,A,hill,3\ns5,A,park,2\n"
+                       "s6,A,cave,2\ns7,A,,9\ns8,B,lake,1\ns9,B,lake,NaN\ns10,B,hill,\n"
+                       "s11,C,reef,\ns12,,cave,5\n")
+    out = tmp_path / "report"
+    done = run("country_report", "--input", str(ratings), "--output", str(out))
+    assert done.returncode == 0, done.stderr
+    assert read(out / "country_report.csv") == [
+        ["country", "country_rating", "category", "category_rating"],
+        ["A", "4.0", "lake", "4.0"], ["A", "4.0", "hill", "3.0"], ["A", "4.0", "cave", "2.0"],
+        ["B", "1.0", "lake", "1.0"], ["B", "1.0", "hill", ""], ["C", "", "reef", ""]]
