@@ -22,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.columns import AMOUNT, nan_to_null, utc_date
 from quarry.operators.aggregate import sum_product
 from quarry.sources.publish import Publisher
+from quarry.sources.tables import read_parquet_or_empty
 
 
 def write_batch_partials(partials: DataFrame, state_dir: str, batch_col: str) -> None:
@@ -36,8 +38,12 @@ def write_batch_partials(partials: DataFrame, state_dir: str, batch_col: str) ->
      .parquet(f"{state_dir}/partials"))
 
 
-def read_partials(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/partials")
+def read_partials(spark: SparkSession, state_dir: str,
+                  schema: StructType | None = None) -> DataFrame:
+    """The partials of every merged batch (with ``schema``, empty before any batch)."""
+    if schema is None:
+        return spark.read.parquet(f"{state_dir}/partials")
+    return read_parquet_or_empty(spark, f"{state_dir}/partials", schema)
 
 
 def merged_batches(spark: SparkSession, state_dir: str, batch_col: str) -> DataFrame:
@@ -55,9 +61,11 @@ def merge(batches: DataFrame, state_dir: str, batch_col: str,
           publisher: Publisher | None = None) -> DataFrame:
     """Merge one or more batches (rows carrying ``batch_col``) and return the new totals."""
     spark = batches.sparkSession
-    write_batch_partials(partial(batches), state_dir, batch_col)
-    (publisher or Publisher(spark)).publish(total(read_partials(spark, state_dir)),
-                                            f"{state_dir}/totals", fmt="parquet")
+    partials = partial(batches)
+    write_batch_partials(partials, state_dir, batch_col)
+    (publisher or Publisher(spark)).publish(
+        total(read_partials(spark, state_dir, partials.schema)), f"{state_dir}/totals",
+        fmt="parquet")
     return read_totals(spark, state_dir)
 
 

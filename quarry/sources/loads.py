@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from quarry import schemas
 from quarry.sources.csv import COMMON_OPTIONS
+from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import file_stream, run_to_end
 
 CORRUPT = "_corrupt_record"
@@ -87,7 +88,9 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
         _write_partitions(valid, table_dir, ["batch_date"])
     finally:
         parsed.unpersist()
-    return spark.read.parquet(table_dir)
+    stored = T.StructType(schemas.ORDER_LINE_FILE.fields
+                          + [T.StructField("batch_date", T.DateType())])
+    return read_parquet_or_empty(spark, table_dir, stored)
 
 
 def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence[str],
@@ -116,7 +119,9 @@ def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence
 
 def read_loaded(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The loaded table with its declared columns (the load-batch partition dropped)."""
-    return spark.read.parquet(table_dir).select(*[f.name for f in schema.fields])
+    stored = T.StructType(schema.fields + [T.StructField(LOAD_BATCH, T.LongType())])
+    return read_parquet_or_empty(spark, table_dir, stored).select(
+        *[f.name for f in schema.fields])
 
 
 def load_rating_files(spark: SparkSession, landing_dir: str, table_dir: str,

@@ -22,6 +22,16 @@ def read_table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet output of an earlier step, read with its known schema (no inference); empty
+    when the step has written nothing yet (no folder, or a folder without data files)."""
+    from quarry.sources.publish import HadoopFileSystem
+
+    if not HadoopFileSystem(spark, path).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def register_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
     """Expose the tables of ``root`` to SQL as temporary views under their own names."""
     for name in names or list(schemas.TABLES):

@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import schemas
 from quarry.operators.aggregate import sum_product
 from quarry.sources.publish import Publisher
+from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import run_to_end
 
+TOTALS_SCHEMA = schemas.schema_from_text(
+    "area_id BIGINT, n_lines BIGINT, total_amount DECIMAL(38,2)")
+
 
 def running_area_totals(order_lines: DataFrame) -> DataFrame:
     """Line count and amount per area, over a stream or a table."""
@@ -40,4 +45,4 @@ def run_area_totals_stream(order_lines: DataFrame, totals_dir: str,
              .trigger(availableNow=True)
              .start())
     run_to_end(query)
-    return spark.read.parquet(totals_dir)
+    return read_parquet_or_empty(spark, totals_dir, TOTALS_SCHEMA)

@@ -16,10 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import schemas
 from quarry.functions.columns import is_failed_status, record_fingerprint
+from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import run_to_end
 
 DEFAULT_LATENESS = "7 days"
+PARTIALS_SCHEMA = schemas.schema_from_text(
+    "window_start TIMESTAMP, window_end TIMESTAMP, account_name STRING, requests BIGINT, "
+    "failed BIGINT, stream_batch BIGINT")
 
 
 def _hourly_partials(records: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def _hourly_partials(records: DataFrame) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Final counts per (hour, account) from the per-batch partial counts."""
-    return (spark.read.parquet(f"{state_dir}/partials")
+    return (read_parquet_or_empty(spark, f"{state_dir}/partials", PARTIALS_SCHEMA)
             .groupBy("window_start", "window_end", "account_name")
             .agg(F.sum("requests").cast("bigint").alias("requests"),
                  F.sum("failed").cast("bigint").alias("failed")))
@@ -57,7 +62,7 @@ def run_hourly_counts_stream(logs: DataFrame, state_dir: str,
               .dropDuplicates(keys))
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        (_hourly_partials(batch).withColumn("stream_batch", F.lit(batch_id))
+        (_hourly_partials(batch).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stream_batch").parquet(f"{state_dir}/partials"))
 

@@ -53,3 +53,10 @@ def test_rating_stats_replay(spark, duck, tmp_path):
     plan.merge_rating_days(ratings, state)
     again = plan.merge_rating_days(ratings, state)
     assert_same_rows(again, duck("odd").execute(plan.RATING_STATS_SQL).fetchall())
+
+
+def test_merging_an_empty_first_batch_gives_empty_totals(spark, tmp_path):
+    orders = spark.read.parquet(f"{data_dir('odd')}/order_lines.parquet").where("false")
+    totals = plan.merge_order_batches(orders, str(tmp_path / "state"))
+    assert totals.count() == 0
+    assert totals.columns == ["area_id", "n_lines", "total_amount", "last_batch_date"]
