@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from quarry import schemas
 from quarry.sources.csv import COMMON_OPTIONS
 from quarry.sources.tables import read_parquet_or_empty
-from quarry.streaming.sources import file_stream, run_to_end
+from quarry.streaming.sources import DEFAULT_MAX_FILES_PER_TRIGGER, file_stream, run_to_end
 
 CORRUPT = "_corrupt_record"
 SOURCE_FILE = "source_file"
@@ -71,8 +71,10 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
                        quarantine_dir: str, batch_dates: Sequence[str] | None = None) -> DataFrame:
     """Load landed order-line CSV batches into the orders table, partitioned by batch day.
 
-    ``batch_dates`` picks batches (``YYYY-MM-DD``); all landed batches by default. Returns
-    the orders table.
+    ``batch_dates`` picks batches (``YYYY-MM-DD``); all landed batches by default. The
+    parsed rows are kept (memory, then local disk) while they are split into loaded and
+    quarantined rows, so a scheduler should load one day's batch per run. Returns the orders
+    table.
     """
     root = landing_root.rstrip("/")
     paths = [f"{root}/batch_date={d}" for d in batch_dates] if batch_dates else [root]
@@ -126,8 +128,13 @@ def read_loaded(spark: SparkSession, table_dir: str, schema: T.StructType) -> Da
 
 def load_rating_files(spark: SparkSession, landing_dir: str, table_dir: str,
                       quarantine_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append newly landed ratings CSV files to the ratings table; returns the table."""
+                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+                      ) -> DataFrame:
+    """Append newly landed ratings CSV files to the ratings table; returns the table.
+
+    Each micro-batch (at most ``max_files_per_trigger`` files) is parsed once, kept while it
+    is split into loaded and quarantined rows, then released.
+    """
     stream = (file_stream(spark, landing_dir, _with_corrupt_column(schemas.RATINGS), fmt="csv",
                           max_files_per_trigger=max_files_per_trigger, options=_csv_options())
               .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
@@ -138,7 +145,8 @@ def load_rating_files(spark: SparkSession, landing_dir: str, table_dir: str,
 
 def ingest_log_files(spark: SparkSession, landing_dir: str, table_dir: str,
                      quarantine_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+                     ) -> DataFrame:
     """Append newly landed log export files (JSON lines, 52 fields) to the log table.
 
     A record without ``time_generated`` cannot be placed in time and is quarantined too.
