@@ -155,3 +155,22 @@ def test_read_table_fails_on_a_missing_file(spark, tmp_path):
     os.remove(os.path.join(path, victim))
     with pytest.raises(Exception):
         df.count()
+
+
+def test_list_files_with_a_name_pattern(spark, tmp_path):
+    root = tmp_path / "c"
+    (root / "d").mkdir(parents=True)
+    (root / "a.csv").write_text("x")
+    (root / "d" / "b.csv").write_text("yy")
+    (root / "d" / "c.json").write_text("{}")
+    got = sorted(r.length for r in list_files(spark, str(root), glob="*.csv").collect())
+    assert got == [1, 2]
+
+
+def test_read_csv_keeps_unparseable_lines_in_the_corrupt_column(spark, tmp_path):
+    path = tmp_path / "nums.csv"
+    # Made-up file: the second value is not a number.
+    path.write_text("n,label\n1,a\nx,b\n")
+    schema = spark.createDataFrame([], "n bigint, label string").schema
+    rows = read_csv(spark, str(path), schema=schema, corrupt_column="_bad").collect()
+    assert [(r.n, r.label, r._bad) for r in rows] == [(1, "a", None), (None, "b", "x,b")]

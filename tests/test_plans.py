@@ -5,20 +5,16 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.jobs import inventory, logs, orders, ratings
+from quarry.commands.report import available_reports
+from quarry.jobs import logs, ratings
 from tests.conftest import data_dir
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "AggregateInPandas"]
 
-JOBS = [getattr(m, n) for m, names in [
-    (ratings, ["top_categories_report", "top_categories_sql", "category_ranking", "row_number",
-               "country_rating_median_approx", "country_distinct_sites_approx"]),
-    (orders, ["area_totals", "top_items_per_area", "area_share_of_total", "replicate_rows"]),
-    (logs, ["log_operation_summary", "log_caller_sessions", "log_top_objects",
-            "log_latency_percentiles", "log_latest_access_per_object", "log_status_pivot"]),
-    (inventory, ["inventory_changes", "cold_blobs", "owner_storage_usage"]),
-] for n in names]
+# Every batch report (the streaming hourly counts use an Arrow pre-combine on purpose).
+JOBS = [fn for name, fn in sorted(available_reports().items())
+        if fn.__module__ != "quarry.jobs.streams"]
 
 
 def executed(df) -> str:
