@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
+from quarry.functions.columns import utc_date
 from quarry.sources.csv import COMMON_OPTIONS
 from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import DEFAULT_MAX_FILES_PER_TRIGGER, file_stream, run_to_end
@@ -34,6 +35,7 @@ CORRUPT = "_corrupt_record"
 SOURCE_FILE = "source_file"
 RAW_RECORD = "raw_record"
 LOAD_BATCH = "load_batch"
+EVENT_DAY = "event_day"
 
 
 def _with_corrupt_column(schema: T.StructType) -> T.StructType:
@@ -96,11 +98,15 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
 
 
 def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence[str],
-                   table_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
+                   table_dir: str, quarantine_dir: str, checkpoint_dir: str,
+                   day_of: Column | None = None) -> None:
     """Load every file not loaded before from a parsed file stream, then stop.
 
     ``stream`` must carry the declared columns, the corrupt-record column and the source
-    file. Rows missing a ``required`` column are quarantined like unparseable ones.
+    file. Rows missing a ``required`` column are quarantined like unparseable ones. With
+    ``day_of`` (a date expression over the row), the table is partitioned by that day first,
+    ``<day>/load_batch=<n>``, so readers of a day range prune whole folders; a replayed batch
+    still rewrites only its own partitions.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -108,7 +114,11 @@ def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence
             valid, rejected = _split_valid(batch, columns, required, [])
             tag = F.lit(batch_id).cast("bigint").alias(LOAD_BATCH)
             _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
-            _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
+            if day_of is None:
+                _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
+            else:
+                _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
+                                  [EVENT_DAY, LOAD_BATCH])
         finally:
             batch.unpersist()
 
@@ -119,9 +129,12 @@ def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence
     run_to_end(query)
 
 
-def read_loaded(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The loaded table with its declared columns (the load-batch partition dropped)."""
-    stored = T.StructType(schema.fields + [T.StructField(LOAD_BATCH, T.LongType())])
+def read_loaded(spark: SparkSession, table_dir: str, schema: T.StructType,
+                by_day: bool = False) -> DataFrame:
+    """The loaded table with its declared columns (the partition columns dropped)."""
+    partitions = [T.StructField(EVENT_DAY, T.DateType())] if by_day else []
+    stored = T.StructType(schema.fields + partitions
+                          + [T.StructField(LOAD_BATCH, T.LongType())])
     return read_parquet_or_empty(spark, table_dir, stored).select(
         *[f.name for f in schema.fields])
 
@@ -147,7 +160,8 @@ def ingest_log_files(spark: SparkSession, landing_dir: str, table_dir: str,
                      quarantine_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
                      ) -> DataFrame:
-    """Append newly landed log export files (JSON lines, 52 fields) to the log table.
+    """Append newly landed log export files (JSON lines, 52 fields) to the log table,
+    partitioned by the UTC day of ``time_generated`` and then by load batch.
 
     A record without ``time_generated`` cannot be placed in time and is quarantined too.
     """
@@ -156,5 +170,5 @@ def ingest_log_files(spark: SparkSession, landing_dir: str, table_dir: str,
                           options=_json_options())
               .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
     load_new_files(stream, schemas.BLOB_LOG_COLUMNS, ["time_generated"], table_dir,
-                   quarantine_dir, checkpoint_dir)
-    return read_loaded(spark, table_dir, schemas.BLOB_LOGS)
+                   quarantine_dir, checkpoint_dir, day_of=utc_date("time_generated"))
+    return read_loaded(spark, table_dir, schemas.BLOB_LOGS, by_day=True)
