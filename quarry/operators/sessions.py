@@ -36,8 +36,10 @@ def sessionize(df: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelt
     if gap_us <= 0:
         raise ValueError("gap must be positive")
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    # Bucket start in microseconds: exact integer arithmetic, also before 1970.
+    bucket = micros - F.pmod(micros, F.lit(gap_us))
     buckets = (df.where(F.col(ts).isNotNull())
-               .groupBy(F.col(key).alias(key), F.floor(micros / gap_us).alias("_bucket"))
+               .groupBy(F.col(key).alias(key), bucket.alias("_bucket"))
                .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
                     F.count(F.lit(1)).alias("_n")))
     by_time = Window.partitionBy(key).orderBy("_bucket")
