@@ -54,11 +54,12 @@ class HadoopFileSystem:
 
 
 def _split(dest: str) -> tuple[str, str]:
+    """Parent folder and name of a destination; a bare name is in the current folder."""
     dest = dest.rstrip("/")
-    parent, _, name = dest.rpartition("/")
-    if not name:
-        raise ValueError(f"cannot publish to {dest!r}")
-    return parent, name
+    parent, slash, name = dest.rpartition("/")
+    if not name or name.endswith(":") or parent.endswith((":", ":/")):
+        raise ValueError(f"cannot publish to {dest!r}: name a folder inside a container")
+    return (parent if slash else "."), name
 
 
 class Publisher:
@@ -88,8 +89,7 @@ class Publisher:
         run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         staging = f"{parent}/.{name}.staging-{run}"
         fs = HadoopFileSystem(self.spark, dest)
-        if parent:
-            fs.mkdirs(parent)
+        fs.mkdirs(parent)
 
         out = df
         if single_file_name:

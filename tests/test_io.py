@@ -174,3 +174,13 @@ def test_read_csv_keeps_unparseable_lines_in_the_corrupt_column(spark, tmp_path)
     schema = spark.createDataFrame([], "n bigint, label string").schema
     rows = read_csv(spark, str(path), schema=schema, corrupt_column="_bad").collect()
     assert [(r.n, r.label, r._bad) for r in rows] == [(1, "a", None), (None, "b", "x,b")]
+
+
+def test_publish_destination_parts():
+    from quarry.sources.publish import _split
+    assert _split("report") == (".", "report")
+    assert _split("out/report/") == ("out", "report")
+    assert _split("s3a://bucket/reports/daily") == ("s3a://bucket/reports", "daily")
+    for bad in ("file:///", "s3a://bucket", ""):
+        with pytest.raises(ValueError):
+            _split(bad)
