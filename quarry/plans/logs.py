@@ -184,8 +184,9 @@ def recent_records(logs: DataFrame, as_of: dt.datetime | str | None = None,
     """The ``n`` most recent records of the period ending at ``as_of``, all columns.
 
     Records count by event time, however late they arrived; exact repeats may both appear.
+    On a log table partitioned by ``event_day`` only the days of the period are read.
     """
-    window = trailing_window(logs, "time_generated", duration, as_of)
+    window = trailing_window(logs, "time_generated", duration, as_of, day_partition="event_day")
     return limit_rows(window, n, [F.desc("time_generated"), F.asc("correlation_id")])
 
 

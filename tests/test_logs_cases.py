@@ -176,3 +176,17 @@ def test_reports_over_a_deduplicated_table_skip_their_own_dedup(spark, report):
     assert sorted(map(repr, report(once, deduplicated=True).collect())) == want
     plan_text = report(once, deduplicated=True)._jdf.queryExecution().optimizedPlan().toString()
     assert "_digest_a" not in plan_text
+
+
+def test_recent_records_prune_day_partitions(spark, tmp_path):
+    logs = spark.read.parquet(f"{data_dir('odd')}/storage_blob_logs.parquet")
+    path = str(tmp_path / "by_day")
+    logs.withColumn("event_day", F.to_date("time_generated")).write \
+        .partitionBy("event_day").parquet(path)
+    by_day = spark.read.parquet(path)
+    got = plan.recent_records(by_day, as_of="2026-03-15T00:00:00Z")
+    want = plan.recent_records(logs, as_of="2026-03-15T00:00:00Z")
+    assert [r.correlation_id for r in got.collect()] == [r.correlation_id for r in want.collect()]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_day" in text and "2026-03-14" in text
