@@ -184,3 +184,12 @@ def test_publish_destination_parts():
     for bad in ("file:///", "s3a://bucket", ""):
         with pytest.raises(ValueError):
             _split(bad)
+
+
+def test_read_table_checks_the_declared_schema(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "id bigint, name string").createOrReplaceTempView("named")
+    declared = spark.createDataFrame([], "id bigint, name string").schema
+    assert read_table(spark, "named", declared).count() == 1
+    other = spark.createDataFrame([], "id int, name string").schema
+    with pytest.raises(ValueError):
+        read_table(spark, "named", other)
