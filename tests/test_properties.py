@@ -45,3 +45,28 @@ def test_sessions_equal_brute_force(spark, data):
                   for k, s, e, n in sessionize(df, "k", "ts", gap).collect()),
                  key=lambda r: (str(r[0]), r[1]))
     assert got == _brute_sessions(evs, gap)
+
+
+splits = st.lists(st.integers(min_value=0, max_value=3), min_size=7, max_size=7)
+
+
+@SLOW
+@given(splits)
+def test_partial_totals_of_any_split_merge_to_the_whole(spark, assignment):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators import merge_totals, union_all
+    from quarry.plans import orders as plan
+    # Made-up order lines with a repeat, a refund, missing values and a null area.
+    rows = [(1, 1, 0, Decimal("10.50"), 2), (1, 1, 0, Decimal("10.50"), 2),
+            (2, 2, 2, Decimal("0.10"), 3), (3, 2, 2, Decimal("0.10"), -1),
+            (4, 3, 2, None, 4), (5, 4, 10, Decimal("7.00"), None), (6, 5, None, Decimal("9.00"), 1)]
+    df = spark.createDataFrame([(*r, b) for r, b in zip(rows, assignment)],
+                               "id bigint, item_id bigint, area_id bigint, price decimal(18,2), "
+                               "quantity bigint, part int")
+    parts = [plan.area_totals_unrounded(df.where(F.col("part") == b)) for b in set(assignment)]
+    merged = merge_totals(union_all(parts), "area_id", "total_amount")
+    assert sorted(map(tuple, merged.collect())) == \
+        sorted(map(tuple, plan.area_totals_unrounded(df).collect()))
