@@ -29,6 +29,7 @@ from quarry.operators.ranking import limit_rows, top_k_per_group
 from quarry.operators.sessions import sessionize
 from quarry.operators.sketches import approx_distinct, approx_quantiles
 from quarry.operators.time_window import trailing_window
+from quarry.schemas import BLOB_LOG_COLUMNS
 from quarry.sources.publish import publish
 
 
@@ -228,7 +229,7 @@ def export_recent(logs: DataFrame, dest: str, as_of: dt.datetime | str | None =
     ``dest`` (newest first; a header even when no record qualifies), replacing the previous
     export only once the new file is complete. Returns ``dest``.
     """
-    records = recent_records(logs, as_of, duration, n)
+    records = recent_records(logs, as_of, duration, n).select(*BLOB_LOG_COLUMNS)
     return publish(records, dest, single_file_name="logs.csv",
                    order_by=[F.desc("time_generated"), F.asc("correlation_id")])
 

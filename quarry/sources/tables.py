@@ -42,14 +42,15 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
     """Read a named table (catalog table or view), failing instead of reading part of it.
 
     Missing or unreadable files raise: the session must not be set to skip them. With
-    ``schema``, the table must have exactly those columns and types.
+    ``schema``, the table must have those columns with those types, in that order; further
+    columns after them (partition columns such as a day) are allowed.
     """
     for key in ("spark.sql.files.ignoreCorruptFiles", "spark.sql.files.ignoreMissingFiles"):
         if spark.conf.get(key, "false").lower() == "true":
             raise RuntimeError(f"{key} is on; a read could silently return part of {name}")
     df = spark.read.table(name)
     if schema is not None:
-        got = [(f.name, f.dataType) for f in df.schema.fields]
+        got = [(f.name, f.dataType) for f in df.schema.fields][:len(schema.fields)]
         want = [(f.name, f.dataType) for f in schema.fields]
         if got != want:
             raise ValueError(f"table {name} does not have the declared columns: {got} != {want}")

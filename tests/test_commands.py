@@ -8,6 +8,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -96,3 +98,16 @@ def test_country_report_reads_capitalised_headers_and_extra_columns(tmp_path):
         ["country", "country_rating", "category", "category_rating"],
         ["A", "4.0", "lake", "4.0"], ["A", "4.0", "hill", "3.0"], ["A", "4.0", "cave", "2.0"],
         ["B", "1.0", "lake", "1.0"], ["B", "1.0", "hill", ""], ["C", "", "reef", ""]]
+
+
+def test_recent_logs_command_over_a_day_partitioned_table(spark, tmp_path):
+    table = str(tmp_path / "logs_by_day")
+    logs = spark.read.parquet(f"{data_dir('sf0.01')}/storage_blob_logs.parquet")
+    logs.withColumn("event_day", F.to_date("time_generated")).write \
+        .partitionBy("event_day").parquet(table)
+    out = tmp_path / "export"
+    done = run("recent_logs", "--table", table, "--output", str(out),
+               "--as-of", "2026-03-15T00:00:00Z")
+    assert done.returncode == 0, done.stderr
+    rows = read(out / "logs.csv")
+    assert len(rows) == 11 and len(rows[0]) == 52
