@@ -53,7 +53,7 @@ def run_hourly_counts_stream(logs: DataFrame, state_dir: str,
     keys = ["_digest_a", "_digest_b", "time_generated"]
 
     def drop_repeats_in_batch(batches):
-        # Defined here so it is shipped by value: executors need only pandas.
+        # Defined here so it is shipped by value: executors need only pandas and pyarrow.
         for pdf in batches:
             yield pdf.drop_duplicates(subset=keys)
 
