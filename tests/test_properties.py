@@ -70,3 +70,19 @@ def test_partial_totals_of_any_split_merge_to_the_whole(spark, assignment):
     merged = merge_totals(union_all(parts), "area_id", "total_amount")
     assert sorted(map(tuple, merged.collect())) == \
         sorted(map(tuple, plan.area_totals_unrounded(df).collect()))
+
+
+offsets = st.lists(st.integers(min_value=-3 * 86_400_000_000, max_value=3 * 86_400_000_000),
+                   min_size=1, max_size=40)
+
+
+@SLOW
+@given(offsets, st.integers(min_value=1, max_value=3 * 86_400_000_000))
+def test_trailing_window_equals_brute_force(spark, micros, span):
+    from quarry.operators import trailing_window
+    as_of = BASE + dt.timedelta(days=1)
+    stamps = [as_of + dt.timedelta(microseconds=m) for m in micros]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, t timestamp")
+    duration = dt.timedelta(microseconds=span)
+    got = sorted(r.i for r in trailing_window(df, "t", duration, as_of).collect())
+    assert got == [i for i, t in enumerate(stamps) if as_of - duration <= t < as_of]
