@@ -86,3 +86,29 @@ def test_trailing_window_equals_brute_force(spark, micros, span):
     duration = dt.timedelta(microseconds=span)
     got = sorted(r.i for r in trailing_window(df, "t", duration, as_of).collect())
     assert got == [i for i, t in enumerate(stamps) if as_of - duration <= t < as_of]
+
+
+ranked_rows = st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3", None]),
+                                 st.sampled_from(["a", "b", "c", "d", "e"]),
+                                 st.sampled_from([None, 1.0, 2.0, 2.0, 3.5])),
+                       min_size=0, max_size=25, unique_by=lambda r: (r[0], r[1]))
+
+
+@SLOW
+@given(ranked_rows, st.integers(min_value=1, max_value=4))
+def test_top_k_per_group_equals_brute_force(spark, data, k):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import top_k_per_group
+    def order(rows):
+        return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    df = spark.createDataFrame(data, "g string, c string, v double")
+    got = order(tuple(r) for r in top_k_per_group(
+        df, "g", [F.desc_nulls_last("v"), F.asc("c")], k, rank_alias="pos").collect())
+    want = []
+    for g in {r[0] for r in data}:
+        members = sorted((r for r in data if r[0] == g),
+                         key=lambda r: (r[2] is None, -(r[2] or 0.0), r[1]))
+        want += [(*r, i + 1) for i, r in enumerate(members[:k])]
+    assert got == order(want)
