@@ -112,3 +112,27 @@ def test_top_k_per_group_equals_brute_force(spark, data, k):
                          key=lambda r: (r[2] is None, -(r[2] or 0.0), r[1]))
         want += [(*r, i + 1) for i, r in enumerate(members[:k])]
     assert got == order(want)
+
+
+# Characters that stress CSV quoting: separators, quotes, line breaks, escapes, non-ASCII.
+TRICKY_CHARS = ["a", "b", " ", ",", '"', "\n", "\r\n", "\t", "\\", "%", "{", "}", "é", "Ø",
+                "漢", ";", "'"]
+tricky_text = st.one_of(st.none(), st.lists(st.sampled_from(TRICKY_CHARS), max_size=10)
+                        .map("".join))
+
+
+@SLOW
+@given(st.lists(st.tuples(tricky_text, tricky_text), min_size=0, max_size=15))
+def test_csv_round_trip_of_any_text(spark, tmp_path_factory, data):
+    from quarry.sources.csv import read_csv, write_csv
+    df = spark.createDataFrame(data, "a string, b string")
+    path = str(tmp_path_factory.mktemp("csv_text") / "out")
+    write_csv(df, path)
+    back = read_csv(spark, path, schema=df.schema, multi_line=True)
+
+    def norm(rows):
+        # An empty string may come back as null; nothing else may change.
+        return sorted((tuple(v if v != "" else None for v in r) for r in rows),
+                      key=lambda r: tuple((x is None, x or "") for x in r))
+
+    assert norm(tuple(r) for r in back.collect()) == norm(data)
