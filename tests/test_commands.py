@@ -111,3 +111,13 @@ def test_recent_logs_command_over_a_day_partitioned_table(spark, tmp_path):
     assert done.returncode == 0, done.stderr
     rows = read(out / "logs.csv")
     assert len(rows) == 11 and len(rows[0]) == 52
+
+
+def test_area_totals_command_real_copies_match_folded(tmp_path):
+    orders = f"{data_dir('odd')}/order_lines.parquet"
+    folded, copied = tmp_path / "folded", tmp_path / "copied"
+    assert run("area_totals", "--input", orders, "--output", str(folded),
+               "--times", "25").returncode == 0
+    assert run("area_totals", "--input", orders, "--output", str(copied), "--times", "25",
+               "--materialize-copies").returncode == 0
+    assert read(folded / "area_totals.csv") == read(copied / "area_totals.csv")
