@@ -90,3 +90,14 @@ def test_area_share_null_when_grand_total_zero(spark):
     rows = [(1, 1, 1, D("2.00"), 1, None, DAY), (2, 1, 2, D("2.00"), -1, None, DAY)]
     df = spark.createDataFrame(rows, schemas.ORDER_LINES)
     assert sorted(values(plan.area_shares(df))) == [(1, D("2.00"), None), (2, D("-2.00"), None)]
+
+
+def test_argument_checks(spark):
+    import datetime as dt
+
+    from quarry.operators import sessionize
+    with pytest.raises(ValueError):
+        union_all([])
+    df = spark.createDataFrame([("k", dt.datetime(2026, 3, 1))], "k string, ts timestamp")
+    with pytest.raises(ValueError):
+        sessionize(df, "k", "ts", dt.timedelta(0))
