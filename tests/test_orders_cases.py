@@ -101,3 +101,13 @@ def test_argument_checks(spark):
     df = spark.createDataFrame([("k", dt.datetime(2026, 3, 1))], "k string, ts timestamp")
     with pytest.raises(ValueError):
         sessionize(df, "k", "ts", dt.timedelta(0))
+
+
+def test_limit_rows_with_an_order_keeps_the_first_rows(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import limit_rows
+    df = spark.range(1000).repartition(7).select(((F.col("id") * 37) % 1000).alias("v"))
+    got = [r.v for r in limit_rows(df, 5, [F.desc("v")]).collect()]
+    assert got == [999, 998, 997, 996, 995]
+    assert limit_rows(df, 5).count() == 5
