@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20
 TOKEN = re.compile(r"\w+|[^\w\s]")
 STEM = 5
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def features(text: str | None) -> set[str]:
@@ -69,9 +69,10 @@ def fit_grades(buckets: list[np.ndarray], grades: np.ndarray, levels: int, kept:
     if len(set(grades.tolist())) < 2:
         return GradeModel({}, (-5.0,) * (levels - 1))
     sizes = np.array([len(b) for b in buckets])
-    flat, rows = np.concatenate(buckets), np.repeat(np.arange(len(buckets)), sizes)
+    flat = np.concatenate(buckets).astype(np.int32)
+    rows = np.repeat(np.arange(len(buckets), dtype=np.int32), sizes)
     seen = np.bincount(flat, minlength=BUCKETS)
-    off = np.bincount(flat, weights=(grades - grades.mean())[rows], minlength=BUCKETS)
+    off = np.bincount(flat, weights=(grades - grades.mean()).astype(np.float32)[rows], minlength=BUCKETS)
     strength = np.abs(off) / (np.sqrt(np.maximum(seen, 1)) * grades.std())
     strength[seen < 3] = 0
     chosen = np.argsort(-strength, kind="stable")[:kept]
@@ -81,6 +82,7 @@ def fit_grades(buckets: list[np.ndarray], grades: np.ndarray, levels: int, kept:
     x = np.zeros((len(buckets), len(chosen)), np.float32)
     used = column[flat] >= 0
     x[rows[used], column[flat[used]]] = 1
+    del flat, rows, used
 
     # Thresholds at the observed shares of the grades, then gradient steps scaled by each
     # parameter's own history (Adam), with a small pull of the weights to zero.
@@ -90,13 +92,14 @@ def fit_grades(buckets: list[np.ndarray], grades: np.ndarray, levels: int, kept:
     for step in range(1, steps + 1):
         weights, cuts = values[:len(chosen)], values[len(chosen):]
         bounds = np.concatenate([[-np.inf], cuts, [np.inf]])
-        scores = x @ weights
+        scores = (x @ weights.astype(np.float32)).astype(np.float64)
         upper, lower = _rises(bounds[grades + 1] - scores), _rises(bounds[grades] - scores)
         chance = np.maximum(upper - lower, 1e-9)
         slope = np.zeros(levels + 1)
         np.add.at(slope, grades + 1, upper * (1 - upper) / chance)
         np.add.at(slope, grades, -lower * (1 - lower) / chance)
-        gradient = np.concatenate([x.T @ (1 - upper - lower) / len(x) + 1e-4 * weights,
+        pull = x.T @ (1 - upper - lower).astype(np.float32)
+        gradient = np.concatenate([pull / len(x) + 1e-4 * weights,
                                    -slope[1:-1] / len(x)])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2

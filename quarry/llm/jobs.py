@@ -13,6 +13,7 @@ from quarry.sources.tables import read_table_files
 
 #: Words in a shingle and differing bits of a near duplicate.
 SHINGLE_WORDS, NEAR_BITS = 4, 4
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Tokens that a training sequence holds.
 SEQUENCE = 512
 
@@ -70,18 +71,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as tokens, and whether decoding gives its text again."""
-    return encode_documents(_documents(spark, tables_dir))
-
-
-def encode_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, number of tokens, tokens, and whether decoding them gives the text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
+    model = tokenizer_file(PIECE_MODEL)
     back = pieces.decode("pieces", model) == F.coalesce("text", F.lit(""))
-    return pieces.encode(docs.select("doc_id", "text"), model) \
+    return pieces.encode(_documents(spark, tables_dir).select("doc_id", "text"), model) \
         .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
                 back.alias("round_trip"))
 
 
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """The tokens of each document: doc_id, their number, and their ids."""
+    return pieces.encode(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL)) \
+        .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and how much of it fits in a training sequence."""
     return token_counts.count_tokens(_documents(spark, tables_dir),

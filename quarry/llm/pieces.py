@@ -30,7 +30,7 @@ CHUNK = 1 << 16
 WORD_END = re.compile(f"(?<=[^{MARK}])(?={MARK})")
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words that one Python worker remembers: the frequent ones come early and stay.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 #: A token as (start, end), relative to a chunk; a matrix as {token at start: {token at end}}.
 Token = tuple[int, int]
@@ -50,8 +50,8 @@ class Pieces:
         if any(WORD_END.search(piece) for piece in self.rank):
             raise ValueError("pieces that reach over a word's end are not supported")
         self.known: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
         self.byte = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.words = {MARK: np.array(self.ids([MARK]), np.int32).tobytes()}
 
     def _merged(self, text: str) -> list[str]:
         """Tokens of a short text: the best-ranked neighbours merge first, then the leftmost."""
@@ -95,16 +95,13 @@ class Pieces:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text that starts with a mark and ends where a word does, word by word."""
-        known, out = self.words, []
-        for word in WORD.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self.library.encode(word[1:].replace(MARK, " "))
-                               if len(word) > 1 else self.ids([word]), np.int32).tobytes()
-                if len(word) < 60 and len(known) < REMEMBERED:
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        words, known = WORD.findall(text), self.words
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        found = self.library.encode([w[1:].replace(MARK, " ") for w in new], num_threads=1)
+        fresh = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(new, found, strict=True)}
+        if len(known) < REMEMBERED:
+            known.update((w, ids) for w, ids in fresh.items() if len(w) < 60)
+        return np.frombuffer(b"".join([known.get(w) or fresh[w] for w in words]), np.int32)
 
     def ids(self, tokens: list[str]) -> list[int]:
         """Token numbers; a character that the model lacks is spelled in bytes."""
