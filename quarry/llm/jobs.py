@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (exact_duplicates, grading, merkle, mixing, near_duplicates, pieces,
                         secrets, token_counts, url_rules)
+from quarry.llm.batches import use_text_batches
 from quarry.sources.tables import read_table_files
 
 #: Words in a shingle and differing bits of a near duplicate.
@@ -106,6 +107,7 @@ def rating_grades(labels: DataFrame) -> DataFrame:
 
 def grade_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with ``graded``: expected grade and chance of the best one."""
+    use_text_batches(docs.sparkSession)
     labels = read_table_files(docs.sparkSession, tables_dir, "labels")
     model = grading.train(docs, rating_grades(labels), levels=3)
     return docs.withColumn("graded", grading.grade("text", model))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import use_text_batches
 from quarry.llm.components import connected_components
 from quarry.llm.simhash import fingerprint
 from quarry.session import work_dir
@@ -78,6 +79,7 @@ def near_duplicate_groups(docs: DataFrame, words: int, max_bits: int, text: str
     Repeated rows stay repeated. Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     folder = work_dir(spark, "near-duplicates")
     docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("bits")) \
         .write.parquet(f"{folder}/fingerprints")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from quarry.llm.batches import use_text_batches
 from quarry.session import work_dir
 
 MARK = "▁"  # stands for a space inside the model
@@ -239,6 +240,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "pieces"
     chunks by many tasks, each different long text once. Null and empty texts have no tokens.
     """
     spark, content = docs.sparkSession, _read_model(model)
+    use_text_batches(spark)
     docs = docs.drop(into)
 
     @F.pandas_udf("array<int>")

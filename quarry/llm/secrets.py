@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import use_text_batches
+
 #: Kinds of secrets in the order of reports: pattern, group that holds the secret, its least length.
 KINDS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -147,4 +149,5 @@ def secret_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256",
                                            "spans", "n_decoded"])
 
+    use_text_batches(docs.sparkSession)
     return docs.select(key, report(F.col(text)).alias("found")).select(key, "found.*")

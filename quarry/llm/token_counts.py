@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.batches import use_text_batches
+
 #: How byte-level BPE splits a text before merging.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -170,6 +172,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, text: str = "text"
     ``tokenizer`` is the path of a byte-level BPE definition (JSON), read here and sent along
     with the tasks. A null text counts as empty.
     """
+    use_text_batches(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     body = F.coalesce(text, F.lit(""))
