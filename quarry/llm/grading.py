@@ -68,11 +68,10 @@ def fit_grades(buckets: list[np.ndarray], grades: np.ndarray, levels: int, kept:
     """
     if len(set(grades.tolist())) < 2:
         return GradeModel({}, (-5.0,) * (levels - 1))
-    sizes = np.array([len(b) for b in buckets])
-    flat = np.concatenate(buckets).astype(np.int32)
-    rows = np.repeat(np.arange(len(buckets), dtype=np.int32), sizes)
-    seen = np.bincount(flat, minlength=BUCKETS)
-    off = np.bincount(flat, weights=(grades - grades.mean()).astype(np.float32)[rows], minlength=BUCKETS)
+    seen, off, average = np.zeros(BUCKETS), np.zeros(BUCKETS), grades.mean()
+    for found, given in zip(buckets, grades, strict=True):  # no text has a bucket twice
+        seen[found] += 1
+        off[found] += given - average
     strength = np.abs(off) / (np.sqrt(np.maximum(seen, 1)) * grades.std())
     strength[seen < 3] = 0
     chosen = np.argsort(-strength, kind="stable")[:kept]
@@ -80,9 +79,9 @@ def fit_grades(buckets: list[np.ndarray], grades: np.ndarray, levels: int, kept:
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((len(buckets), len(chosen)), np.float32)
-    used = column[flat] >= 0
-    x[rows[used], column[flat[used]]] = 1
-    del flat, rows, used
+    for row, found in zip(x, buckets, strict=True):
+        places = column[found]
+        row[places[places >= 0]] = 1
 
     # Thresholds at the observed shares of the grades, then gradient steps scaled by each
     # parameter's own history (Adam), with a small pull of the weights to zero.
