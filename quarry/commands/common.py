@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import build_session
-from quarry.sources.csv import read_csv
+from quarry.sources.csv import COMMON_OPTIONS
 
 
 def run(main: Callable[[SparkSession, argparse.Namespace], None],
@@ -35,10 +35,14 @@ def base_parser(prog: str, description: str) -> argparse.ArgumentParser:
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table (``.parquet``) or a CSV file or folder with a header."""
+    """A Parquet table (``.parquet``) or a CSV file or folder with a header.
+
+    CSV columns stay text, so keys such as ``01`` keep their spelling; ``typed`` casts the
+    others.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_csv(spark, path)
+    return spark.read.options(**COMMON_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

@@ -35,8 +35,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(spark: SparkSession, args: argparse.Namespace) -> None:
     if "/" in args.table or args.table.endswith(".parquet"):
-        spark.read.schema(schemas.BLOB_LOGS).parquet(args.table).createOrReplaceTempView(
-            "recent_logs_source")
+        spark.read.parquet(args.table).createOrReplaceTempView("recent_logs_source")
         logs = read_table(spark, "recent_logs_source", schemas.BLOB_LOGS)
     else:
         logs = read_table(spark, args.table, schemas.BLOB_LOGS)

@@ -13,7 +13,8 @@ republished after each merge.
 
 Partials are small: one row per batch and output key (days x areas, days x countries x
 categories), so re-deriving totals costs little next to reading a batch's raw rows, and
-no raw row is ever read twice.
+no raw row is ever read twice. They keep null keys, which the totals leave out, so a batch
+without any usable key is on record as merged too.
 """
 
 from __future__ import annotations
@@ -72,14 +73,13 @@ def merge(batches: DataFrame, state_dir: str, batch_col: str,
 # Area totals merged per order batch day.
 
 def area_partials(orders: DataFrame) -> DataFrame:
-    return (orders.where(F.col("area_id").isNotNull())
-            .groupBy("batch_date", "area_id")
+    return (orders.groupBy("batch_date", "area_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  sum_product("price", "quantity").alias("total_amount")))
 
 
 def area_totals_from_partials(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("area_id")
+    return (partials.where(F.col("area_id").isNotNull()).groupBy("area_id")
             .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
                  F.sum("total_amount").cast(AMOUNT).alias("total_amount"),
                  F.max("batch_date").alias("last_batch_date")))
@@ -95,14 +95,13 @@ def merge_order_batches(orders: DataFrame, state_dir: str,
 # Totals per order day and area: a late line in a later batch updates its own order day.
 
 def order_day_partials(orders: DataFrame) -> DataFrame:
-    return (orders.where(F.col("area_id").isNotNull())
-            .groupBy("batch_date", utc_date("ordered_at").alias("order_day"), "area_id")
+    return (orders.groupBy("batch_date", utc_date("ordered_at").alias("order_day"), "area_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  sum_product("price", "quantity").alias("total_amount")))
 
 
 def order_day_totals_from_partials(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("order_day", "area_id")
+    return (partials.where(F.col("area_id").isNotNull()).groupBy("order_day", "area_id")
             .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
                  F.sum("total_amount").cast(AMOUNT).alias("total_amount")))
 
@@ -122,14 +121,13 @@ def with_rating_day(ratings: DataFrame) -> DataFrame:
 
 def rating_partials(ratings: DataFrame) -> DataFrame:
     r = nan_to_null("rating")
-    return (ratings.where(F.col("country").isNotNull())
-            .groupBy("rating_day", "country", "category")
+    return (ratings.groupBy("rating_day", "country", "category")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(r).alias("n_ratings"),
                  F.sum(r).alias("rating_sum")))
 
 
 def rating_stats_from_partials(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("country", "category")
+    return (partials.where(F.col("country").isNotNull()).groupBy("country", "category")
             .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                  F.sum("n_ratings").cast("bigint").alias("n_ratings"),
                  F.sum("rating_sum").alias("rating_sum"),

@@ -11,9 +11,13 @@ only the latest partition is read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.time_window import trailing_window
+
 BLOB_KEY = ["account_name", "container_name", "blob_name"]
 SNAPSHOT_COLUMNS = ["content_length", "creation_time", "last_modified", "etag", "access_tier",
                     "content_type"]
@@ -145,6 +149,20 @@ def tier_changes(inventory: DataFrame) -> DataFrame:
 SUCCESSFUL_READ_STATUSES = ["200", "206", "304"]
 
 
+def _reads_before_latest_run(inventory: DataFrame, logs: DataFrame, days: int) -> DataFrame:
+    """Successful reads of the ``days`` before the latest run (its day's midnight, UTC).
+
+    The run date is fetched first, a single value, so that the time range reaches the log scan.
+    """
+    run_day = inventory.agg(F.max("inventory_date")).first()[0]
+    if run_day is None:
+        return logs.limit(0)
+    return trailing_window(logs, "time_generated", dt.timedelta(days=days), run_day.isoformat(),
+                           day_partition="event_day") \
+        .where((F.col("operation_name") == "GetBlob")
+               & F.col("status_code").isin(*SUCCESSFUL_READ_STATUSES))
+
+
 def cold_blobs(inventory: DataFrame, logs: DataFrame, days: int = 14) -> DataFrame:
     """Non-empty blobs of the latest run that no successful GetBlob read in the prior days.
 
@@ -154,14 +172,7 @@ def cold_blobs(inventory: DataFrame, logs: DataFrame, days: int = 14) -> DataFra
     """
     latest = latest_run(inventory, ["content_length", "access_tier", "last_modified"]) \
         .where(F.col("content_length") > 0)
-    # Midnight UTC of the run day, whatever the session time zone.
-    run_start = F.from_utc_timestamp(
-        F.to_timestamp(latest_run_date(inventory)), F.current_timezone())
-    reads = (logs.where((F.col("operation_name") == "GetBlob")
-                        & F.col("status_code").isin(*SUCCESSFUL_READ_STATUSES)
-                        & (F.col("time_generated")
-                           >= run_start - F.expr(f"INTERVAL {int(days)} DAYS"))
-                        & (F.col("time_generated") < run_start))
+    reads = (_reads_before_latest_run(inventory, logs, days)
              .select("object_key").distinct())
     keyed = latest.withColumn("object_key", F.concat(F.lit("/"), "account_name", F.lit("/"),
                                                      "container_name", F.lit("/"), "blob_name"))
@@ -179,13 +190,7 @@ def rarely_read_hot_blobs(inventory: DataFrame, logs: DataFrame, days: int = 30,
     """
     latest = (latest_run(inventory, ["content_length", "access_tier", "last_modified"])
               .where((F.col("content_length") > 0) & (F.col("access_tier") == "Hot")))
-    run_start = F.from_utc_timestamp(
-        F.to_timestamp(latest_run_date(inventory)), F.current_timezone())
-    reads = (logs.where((F.col("operation_name") == "GetBlob")
-                        & F.col("status_code").isin(*SUCCESSFUL_READ_STATUSES)
-                        & (F.col("time_generated")
-                           >= run_start - F.expr(f"INTERVAL {int(days)} DAYS"))
-                        & (F.col("time_generated") < run_start))
+    reads = (_reads_before_latest_run(inventory, logs, days)
              .groupBy("object_key").agg(F.count(F.lit(1)).alias("reads")))
     keyed = latest.withColumn("object_key", F.concat(F.lit("/"), "account_name", F.lit("/"),
                                                      "container_name", F.lit("/"), "blob_name"))

@@ -8,7 +8,7 @@ reduce totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import AMOUNT, as_text, line_amount, round_half_even
@@ -94,10 +94,10 @@ def top_items_per_area(orders: DataFrame, k: int = 3) -> DataFrame:
 def area_shares(orders: DataFrame) -> DataFrame:
     """Each area's total and its share of the grand total (null if the grand total is 0).
 
-    The window runs over the per-area totals, one row per area, not over order lines.
+    The grand total is an aggregate of its own, so no task gathers the areas.
     """
     totals = area_totals_unrounded(orders)
-    grand = F.sum("total_amount").over(Window.partitionBy())
+    grand = totals.agg(F.sum("total_amount")).scalar()
     share = F.try_divide(F.col("total_amount").cast("double"), grand.cast("double"))
     return totals.select("area_id", "total_amount",
                          F.when(grand != 0, share).alias("share"))

@@ -102,7 +102,12 @@ class Publisher:
         writer = writer.options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(staging)
+        try:
+            writer.save(staging)
+        except Exception:
+            if fs.exists(staging):
+                fs.delete_own(staging, recursive=True)
+            raise
 
         if single_file_name:
             parts = [p for p in fs.list(staging) if p.rsplit("/", 1)[-1].startswith("part-")]
@@ -118,7 +123,13 @@ class Publisher:
         if fs.exists(dest):
             replaced = f"{parent}/.{name}.replaced-{run}"
             fs.rename(dest, replaced)
-        fs.rename(staging, dest)
+        try:
+            fs.rename(staging, dest)
+        except Exception:
+            if replaced:
+                fs.rename(replaced, dest)
+            fs.delete_own(staging, recursive=True)
+            raise
         if replaced and dest in self._published:
             fs.delete_own(replaced, recursive=True)
         self._published.add(dest)

@@ -1,14 +1,10 @@
 """Hourly request and failure counts per account over log records arriving as a stream.
 
-Exact repeats of a record are dropped with streaming deduplication on the record's digest
-and its event time. Streaming deduplication has no map-side step, so copies are first
-collapsed within each task's Arrow batches (a stateless pre-combine); a record copied many
-times then reaches the shuffle about once per task, not once per copy. The watermark
-(``lateness``, longer than the latest arrival seen in practice, about four days) bounds the
-deduplication state: digests older than the watermark are evicted.
-Each micro-batch's newly seen records are counted per (hour, account) and written as that
-batch's own partition (replaced if the batch is replayed after a failure), so final counts
-are the sum over batches, and a late record adds to its own hour however late it comes.
+Every record counts once, in its own hour, however late it comes. The records counted so far are
+kept in narrow form (a digest and the counted fields), by event day and micro-batch. A new
+micro-batch drops its own repeats, then those among the kept records of the days that it touches,
+and is kept itself. A micro-batch that is replayed after a failure ignores what it wrote before
+and writes the same again.
 """
 
 from __future__ import annotations
@@ -16,59 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry import schemas
-from quarry.functions.columns import is_failed_status, record_fingerprint
+from quarry.functions.columns import is_failed_status, record_fingerprint, utc_date
+from quarry.operators.dedup import DIGEST_COLUMNS
+from quarry.schemas import schema_from_text
 from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import run_to_end
 
-DEFAULT_LATENESS = "7 days"
-PARTIALS_SCHEMA = schemas.schema_from_text(
-    "window_start TIMESTAMP, window_end TIMESTAMP, account_name STRING, requests BIGINT, "
-    "failed BIGINT, stream_batch BIGINT")
+COUNTED_SCHEMA = schema_from_text(
+    "_digest_a BIGINT, _digest_b BIGINT, time_generated TIMESTAMP, account_name STRING, "
+    "status_code STRING, event_day DATE, stream_batch BIGINT")
 
 
-def _hourly_partials(records: DataFrame) -> DataFrame:
+def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts per (hour, account) of the records counted so far."""
     hour = F.window("time_generated", "1 hour")
-    return (records.groupBy(hour.alias("w"), "account_name")
+    return (read_parquet_or_empty(spark, f"{state_dir}/counted", COUNTED_SCHEMA)
+            .groupBy(hour.alias("w"), "account_name")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(is_failed_status()).alias("failed"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "account_name", "requests", "failed"))
 
 
-def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Final counts per (hour, account) from the per-batch partial counts."""
-    return (read_parquet_or_empty(spark, f"{state_dir}/partials", PARTIALS_SCHEMA)
-            .groupBy("window_start", "window_end", "account_name")
-            .agg(F.sum("requests").cast("bigint").alias("requests"),
-                 F.sum("failed").cast("bigint").alias("failed")))
-
-
-def run_hourly_counts_stream(logs: DataFrame, state_dir: str,
-                             lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def run_hourly_counts_stream(logs: DataFrame, state_dir: str) -> DataFrame:
     """Process every available log file and return the hourly counts so far."""
     spark: SparkSession = logs.sparkSession
-    keyed = logs.select(*record_fingerprint(logs), "time_generated", "account_name",
-                        "status_code")
-    keys = ["_digest_a", "_digest_b", "time_generated"]
-
-    def drop_repeats_in_batch(batches):
-        # Defined here so it is shipped by value: executors need only pandas and pyarrow.
-        for pdf in batches:
-            yield pdf.drop_duplicates(subset=keys)
-
-    unique = (keyed.mapInPandas(drop_repeats_in_batch, keyed.schema)
-              .withWatermark("time_generated", lateness)
-              .dropDuplicates(keys))
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        (_hourly_partials(batch).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(*record_fingerprint(batch), "time_generated", "account_name",
+                               "status_code", utc_date("time_generated").alias("event_day")) \
+            .distinct()
+        days = [r[0] for r in batch.select(utc_date("time_generated")).distinct().collect()]
+        counted = read_parquet_or_empty(batch.sparkSession, f"{state_dir}/counted", COUNTED_SCHEMA) \
+            .where(F.col("event_day").isin(days) & (F.col("stream_batch") < batch_id))
+        (records.join(counted, ["event_day", *DIGEST_COLUMNS], "left_anti")
+         .withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("stream_batch").parquet(f"{state_dir}/partials"))
+         .partitionBy("event_day", "stream_batch").parquet(f"{state_dir}/counted"))
 
-    query = (unique.writeStream
-             .outputMode("append")
-             .foreachBatch(write_partials)
+    query = (logs.writeStream
+             .foreachBatch(keep_new)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
