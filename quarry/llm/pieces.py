@@ -280,7 +280,8 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "pieces"
                          dtype=object)
 
     size = F.length(F.coalesce(text, F.lit("")))
-    short = docs.where(size <= chunk).withColumn(into, at_once(F.col(text)))
+    # Marked so that Spark encodes once, not again for each use of the ids.
+    short = docs.where(size <= chunk).withColumn(into, at_once.asNondeterministic()(F.col(text)))
     long = docs.where(size > chunk)
     folder = work_dir(spark, "pieces")
     long.select(F.sha2(text, 256).alias("digest"), F.col(text).alias("body")) \
