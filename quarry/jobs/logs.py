@@ -42,6 +42,11 @@ def log_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.latency_percentiles(_logs(spark, tables_dir))
 
 
+def log_container_read_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate read latency per container and day, to spot slow containers."""
+    return plan.container_read_latency_daily(_logs(spark, tables_dir))
+
+
 def log_distinct_callers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct callers per account."""
     return plan.distinct_callers(_logs(spark, tables_dir))

@@ -21,6 +21,7 @@ from quarry.functions.columns import (
     caller_address,
     hour_start,
     is_failed_status,
+    nan_to_null,
     object_key_part,
     utc_date,
 )
@@ -206,6 +207,22 @@ def egress_by_container_daily(logs: DataFrame, deduplicated: bool = False) -> Da
                  .alias("bytes_out")))
 
 
+def container_read_latency_daily(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Successful reads per account, container and UTC day, how many of them have a server
+    latency, and its approximate median and 95th percentile."""
+    reads = logs.where("operation_name = 'GetBlob' AND status_code IN ('200', '206', '304')")
+    records = _distinct(reads, ["account_name", "object_key", "time_generated",
+                                "server_latency_ms"], deduplicated)
+    latency = nan_to_null("server_latency_ms")
+    return (records.groupBy("account_name",
+                            object_key_part("object_key", 2).alias("container_name"),
+                            utc_date("time_generated").alias("day"))
+            .agg(F.count(F.lit(1)).alias("reads"), F.count(latency).alias("timed_reads"),
+                 approx_quantiles(latency, [0.5, 0.95]).alias("_q"))
+            .select("account_name", "container_name", "day", "reads", "timed_reads",
+                    F.get("_q", 0).alias("p50_ms"), F.get("_q", 1).alias("p95_ms")))
+
+
 def user_agent_family(c: str = "user_agent_header"):
     """The client's product token: the user agent up to its first '/' or space."""
     token = F.regexp_extract(F.col(c), r"^([^/ ]+)", 1)

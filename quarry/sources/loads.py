@@ -2,15 +2,15 @@
 
 Every load reads with the table's declared schema (never an inferred one) in permissive
 mode: a record whose values do not parse keeps its raw text in a corrupt-record column and
-is written, with the file it came from, to a quarantine folder instead of the table. A file
-whose CSV header does not name the declared columns in order fails the load; nothing of it
-is written.
+is written, with the file it came from, to a quarantine folder instead of the table. CSV
+columns are matched by header name, in whatever order a file has them. A file whose header
+names other columns fails its batch; nothing of that batch is written.
 
 Two ways to keep loads replay-safe:
 
-* ``load_order_batches``: landed batches are folders ``batch_date=<day>/``; each batch is
-  written as its own partition of the table with dynamic partition overwrite, so loading a
-  batch again replaces that partition instead of adding rows.
+* ``load_order_batches``: landed batches are folders ``batch_date=<day>/``; each batch
+  overwrites its own partition of the table and of the quarantine, also when it has no rows
+  for one of them, so loading a repaired or emptied batch again leaves nothing of the old one.
 * ``load_new_files``: a file-stream source with a checkpoint remembers which files were
   loaded; each micro-batch is written as its own ``load_batch=<n>`` partition (replaced if
   the micro-batch is replayed after a failure), so after a restart no file is loaded twice
@@ -19,7 +19,8 @@ Two ways to keep loads replay-safe:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from quarry import schemas
 from quarry.functions.columns import utc_date
 from quarry.sources.csv import COMMON_OPTIONS
+from quarry.sources.publish import HadoopFileSystem
 from quarry.sources.tables import read_parquet_or_empty
 from quarry.streaming.sources import DEFAULT_MAX_FILES_PER_TRIGGER, file_stream, run_to_end
 
@@ -36,15 +38,45 @@ SOURCE_FILE = "source_file"
 RAW_RECORD = "raw_record"
 LOAD_BATCH = "load_batch"
 EVENT_DAY = "event_day"
+#: A stream of these lists new files; their content is not read unless it is selected.
+FILE_LISTING = T.StructType().add("path", "string").add("modificationTime", "timestamp") \
+    .add("length", "long").add("content", "binary")
+#: Batches loaded, or file headers read, at the same time.
+PARALLEL = 8
 
 
 def _with_corrupt_column(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-def _csv_options() -> dict[str, str]:
-    return {**COMMON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-            "enforceSchema": "false", "multiLine": "true"}
+def read_landed_csv(spark: SparkSession, files: Sequence[str], schema: T.StructType,
+                    multi_line: bool) -> DataFrame:
+    """The records of landed CSV files, with the corrupt-record column and the source file.
+
+    There is one read per distinct header. A file whose header does not name exactly the
+    columns of ``schema`` raises; a file without any content has no records.
+    """
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**COMMON_OPTIONS).csv(file).columns)
+
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(PARALLEL) as pool:
+        for file, names in zip(files, pool.map(header, files), strict=True):
+            if names and sorted(names) != sorted(schema.names):
+                raise ValueError(f"{file} has columns {names}, not {schema.names}")
+            if names:
+                by_header.setdefault(names, []).append(file)
+    options = {**COMMON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "enforceSchema": "false", "multiLine": str(multi_line).lower()}
+    full = _with_corrupt_column(schema)
+    records = spark.createDataFrame([], T.StructType([*full, T.StructField(SOURCE_FILE,
+                                                                           T.StringType())]))
+    for names, same in by_header.items():
+        ordered = _with_corrupt_column(T.StructType([schema[n] for n in names]))
+        records = records.unionByName(
+            spark.read.options(**options).schema(ordered).csv(same)
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
+    return records
 
 
 def _json_options() -> dict[str, str]:
@@ -52,15 +84,15 @@ def _json_options() -> dict[str, str]:
             "timestampFormat": COMMON_OPTIONS["timestampFormat"]}
 
 
-def _split_valid(parsed: DataFrame, columns: Sequence[str], required: Sequence[str],
-                 keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Valid rows (declared columns) and quarantined rows (keys, file, raw text)."""
+def _split_valid(parsed: DataFrame, columns: Sequence[str],
+                 required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Valid rows (declared columns) and quarantined rows (file, raw text)."""
     ok: Column = F.col(CORRUPT).isNull()
     for c in required:
         ok = ok & F.col(c).isNotNull()
     raw = F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(c) for c in columns])))
-    valid = parsed.where(ok).select(*keys, *columns)
-    rejected = parsed.where(~ok).select(*keys, SOURCE_FILE, raw.alias(RAW_RECORD))
+    valid = parsed.where(ok).select(*columns)
+    rejected = parsed.where(~ok).select(SOURCE_FILE, raw.alias(RAW_RECORD))
     return valid, rejected
 
 
@@ -73,54 +105,60 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
                        quarantine_dir: str, batch_dates: Sequence[str] | None = None) -> DataFrame:
     """Load landed order-line CSV batches into the orders table, partitioned by batch day.
 
-    ``batch_dates`` picks batches (``YYYY-MM-DD``); all landed batches by default. The
-    parsed rows are kept (memory, then local disk) while they are split into loaded and
-    quarantined rows, so a scheduler should load one day's batch per run. Returns the orders
-    table.
+    ``batch_dates`` picks batches (``YYYY-MM-DD``); all landed batches by default. A batch that
+    fails keeps its previous partition, does not stop the others, and is named in the error
+    raised after them. Returns the orders table.
     """
-    root = landing_root.rstrip("/")
-    paths = [f"{root}/batch_date={d}" for d in batch_dates] if batch_dates else [root]
-    columns = [f.name for f in schemas.ORDER_LINE_FILE.fields]
-    parsed = (spark.read.options(**_csv_options()).option("basePath", root)
-              .schema(_with_corrupt_column(schemas.ORDER_LINE_FILE)).csv(paths)
-              .withColumn("batch_date", F.col("batch_date").cast("date"))
-              .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
-    parsed = parsed.persist()
-    try:
-        valid, rejected = _split_valid(parsed, columns, [], ["batch_date"])
-        _write_partitions(rejected, quarantine_dir, ["batch_date"])
-        _write_partitions(valid, table_dir, ["batch_date"])
-    finally:
-        parsed.unpersist()
-    stored = T.StructType(schemas.ORDER_LINE_FILE.fields
-                          + [T.StructField("batch_date", T.DateType())])
+    root, fs = landing_root.rstrip("/"), HadoopFileSystem(spark, landing_root)
+    if batch_dates is None:
+        names = [path.rsplit("/", 1)[-1] for path in fs.list(root)]
+        batch_dates = [n.partition("=")[2] for n in names if n.startswith("batch_date=")]
+
+    def load(day: str) -> Exception | None:
+        try:
+            files = [f for f in fs.list(f"{root}/batch_date={day}")
+                     if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
+            # Order lines have no text columns, so no record spans lines and files can be split.
+            valid, rejected = _split_valid(
+                read_landed_csv(spark, files, schemas.ORDER_LINE_FILE, multi_line=False),
+                schemas.ORDER_LINE_FILE.names)
+            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_date={day}")
+            valid.write.mode("overwrite").parquet(f"{table_dir}/batch_date={day}")
+        except Exception as error:
+            return error
+        return None
+
+    with ThreadPoolExecutor(PARALLEL) as pool:
+        errors = {day: e for day, e in zip(batch_dates, pool.map(load, batch_dates), strict=True)
+                  if e is not None}
+    if errors:
+        raise ValueError(f"batches not loaded: {errors}") from next(iter(errors.values()))
+    stored = T.StructType([*schemas.ORDER_LINE_FILE, T.StructField("batch_date", T.DateType())])
     return read_parquet_or_empty(spark, table_dir, stored)
 
 
 def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence[str],
                    table_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                   day_of: Column | None = None) -> None:
-    """Load every file not loaded before from a parsed file stream, then stop.
-
-    ``stream`` must carry the declared columns, the corrupt-record column and the source
-    file. Rows missing a ``required`` column are quarantined like unparseable ones. With
-    ``day_of`` (a date expression over the row), the table is partitioned by that day first,
+                   day_of: Column | None = None,
+                   parse: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Load every file not loaded before from a file stream, then stop.
+
+    ``parse`` turns a micro-batch into records with the declared columns, the corrupt-record
+    column and the source file; by default the stream carries those itself. Rows missing a
+    ``required`` column are quarantined like unparseable ones. With ``day_of`` (a date
+    expression over the row), the table is partitioned by that day first,
     ``<day>/load_batch=<n>``, so readers of a day range prune whole folders; a replayed batch
     still rewrites only its own partitions.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            valid, rejected = _split_valid(batch, columns, required, [])
-            tag = F.lit(batch_id).cast("bigint").alias(LOAD_BATCH)
-            _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
-            if day_of is None:
-                _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
-            else:
-                _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
-                                  [EVENT_DAY, LOAD_BATCH])
-        finally:
-            batch.unpersist()
+        valid, rejected = _split_valid(parse(batch), columns, required)
+        tag = F.lit(batch_id).cast("bigint").alias(LOAD_BATCH)
+        _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
+        if day_of is None:
+            _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
+        else:
+            _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
+                              [EVENT_DAY, LOAD_BATCH])
 
     query = (stream.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint_dir)
@@ -141,18 +179,22 @@ def read_loaded(spark: SparkSession, table_dir: str, schema: T.StructType,
 
 def load_rating_files(spark: SparkSession, landing_dir: str, table_dir: str,
                       quarantine_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
-                      ) -> DataFrame:
+                      max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+                      multi_line: bool = True) -> DataFrame:
     """Append newly landed ratings CSV files to the ratings table; returns the table.
 
-    Each micro-batch (at most ``max_files_per_trigger`` files) is parsed once, kept while it
-    is split into loaded and quarantined rows, then released.
+    The stream only lists the new files, at most ``max_files_per_trigger`` at once, so that each
+    can be read by its own header. Turn ``multi_line`` off where no site name holds a line
+    break: large files are then read by many tasks.
     """
-    stream = (file_stream(spark, landing_dir, _with_corrupt_column(schemas.RATINGS), fmt="csv",
-                          max_files_per_trigger=max_files_per_trigger, options=_csv_options())
-              .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
-    columns = [f.name for f in schemas.RATINGS.fields]
-    load_new_files(stream, columns, [], table_dir, quarantine_dir, checkpoint_dir)
+    def parse(batch: DataFrame) -> DataFrame:
+        files = [row.path for row in batch.collect()]
+        return read_landed_csv(batch.sparkSession, files, schemas.RATINGS, multi_line)
+
+    stream = file_stream(spark, landing_dir, FILE_LISTING, fmt="binaryFile",
+                         max_files_per_trigger=max_files_per_trigger).select("path")
+    load_new_files(stream, schemas.RATINGS.names, [], table_dir, quarantine_dir, checkpoint_dir,
+                   parse=parse)
     return read_loaded(spark, table_dir, schemas.RATINGS)
 
 

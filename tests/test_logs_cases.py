@@ -122,6 +122,30 @@ def test_percentiles_within_a_tenth_of_a_percent(spark, tables):
             assert ranks and min(abs(r - target) for r in ranks) <= slack
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.1"])
+def test_read_latency_per_container_near_the_exact_percentiles(spark, tables):
+    logs = spark.read.parquet(f"{data_dir(tables)}/storage_blob_logs.parquet")
+    exact = {}
+    reads = logs.dropDuplicates().where("operation_name = 'GetBlob'") \
+        .where(F.col("status_code").isin("200", "206", "304"))
+    for r in reads.select("account_name", "object_key", "server_latency_ms",
+                          F.to_date("time_generated").alias("day")).collect():
+        parts = (r.object_key or "").split("/")
+        container = parts[2] if len(parts) > 2 and parts[2] else None
+        exact.setdefault((r.account_name, container, r.day), []).append(r.server_latency_ms)
+    got = plan.container_read_latency_daily(logs).collect()
+    assert len(got) == len(exact)
+    for row in got:
+        every = exact[row.account_name, row.container_name, row.day]
+        timed = sorted(v for v in every if v is not None and not math.isnan(v))
+        assert (row.reads, row.timed_reads) == (len(every), len(timed))
+        for q, value in [(0.5, row.p50_ms), (0.95, row.p95_ms)]:
+            ranks = [i + 1 for i, v in enumerate(timed) if v == value]
+            slack = max(1, 0.001 * len(timed))
+            assert value is None if not timed else \
+                min(abs(r - math.ceil(q * len(timed))) for r in ranks) <= slack
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
 def test_distinct_callers_within_five_percent(spark, tables):
     logs = spark.read.parquet(f"{data_dir(tables)}/storage_blob_logs.parquet")
