@@ -11,6 +11,8 @@ The longer chains are checked on the joined pairs before the whole distance is.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ BITS = 64
 
 
 def _ring(max_bits: int) -> list[tuple[int, int]]:
-    """(lowest bit, width) of each segment."""
-    count = max_bits + 1
+    """(lowest bit, width) of each segment: three at least, so that two and their place in the
+    ring fit in one key."""
+    count = max(max_bits, 2) + 1
     edges = [BITS * i // count for i in range(count + 1)]
     return [(low, high - low) for low, high in zip(edges, edges[1:], strict=False)]
 
@@ -48,11 +51,39 @@ def _chains_hold(a: Column, b: Column, ring: list[tuple[int, int]], start: Colum
     return holds
 
 
-def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def _flips(most: int) -> list[int]:
+    """Every choice of up to ``most`` of the 64 bits, as BIGINT values."""
+    chosen = (sum(1 << bit for bit in some) for count in range(most + 1)
+              for some in combinations(range(BITS), count))
+    return [value - (1 << BITS) if value >> (BITS - 1) else value for value in chosen]
+
+
+def links_by_midpoints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (a, b), a < b, that join the distinct values of ``bits`` into the same groups as all
+    pairs of at most ``max_bits`` differing bits would.
+
+    Two such fingerprints have a value halfway between them. Around each value, all link to the
+    least of the nearest, so the work per fingerprint is fixed, however many are alike.
+    """
+    flips = F.split(F.lit(",".join(map(str, _flips((max_bits + 1) // 2)))), ",")
+    around = prints.select("bits", F.explode(flips.cast("array<long>")).alias("flip")) \
+        .select("bits", "flip", F.col("bits").bitwiseXOR(F.col("flip")).alias("midpoint"))
+    least = around.where(F.bit_count("flip") <= max_bits // 2) \
+        .groupBy("midpoint").agg(F.min("bits").alias("least"))
+    return around.join(least, "midpoint").where("bits <> least") \
+        .select(F.least("bits", "least").alias("a"), F.greatest("bits", "least").alias("b")) \
+        .distinct()
+
+
+def similar_fingerprints(prints: DataFrame, max_bits: int, crowd: int = 2000) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct values of ``bits`` that differ in 1 to ``max_bits``
-    bits. The join finds every such pair; no bucket is capped."""
-    if not 1 <= max_bits < 16:
-        raise ValueError("max_bits must be from 1 to 15")
+    bits.
+
+    The join finds every such pair, but for buckets of more than ``crowd`` fingerprints, where
+    pairs would grow with the square: those are linked into the same groups by their midpoints.
+    """
+    if not 1 <= max_bits <= 6:
+        raise ValueError("max_bits must be from 1 to 6")
     ring = _ring(max_bits)
     bits, own, tried = F.col("bits"), [], []
     for first, (low, width) in enumerate(ring):
@@ -63,10 +94,14 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         tried += [key, *(key.bitwiseXOR(F.lit(1 << flip)) for flip in range(next_width))]
     left = prints.select(bits.alias("a"), F.explode(F.array(*own)).alias("key"))
     right = prints.select(bits.alias("b"), F.explode(F.array(*tried)).alias("key"))
+    crowded = left.groupBy("key").count().where(F.col("count") > crowd).select("key")
+    many = right.join(crowded, "key", "left_semi").select(F.col("b").alias("bits")).distinct()
+    left = left.join(crowded, "key", "left_anti").withColumnRenamed("key", "own_key")
     a, b = F.col("a"), F.col("b")
-    near = (left["key"] == right["key"]) & (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits) \
-        & _chains_hold(a, b, ring, F.shiftright(left["key"], 58))
-    return left.join(right, near).select("a", "b")
+    near = (F.col("own_key") == F.col("key")) & (a < b) \
+        & (F.bit_count(a.bitwiseXOR(b)) <= max_bits) \
+        & _chains_hold(a, b, ring, F.shiftright("own_key", 58))
+    return left.join(right, near).select("a", "b").union(links_by_midpoints(many, max_bits))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int, max_bits: int, text: str = "text",
@@ -84,7 +119,8 @@ def near_duplicate_groups(docs: DataFrame, words: int, max_bits: int, text: str
     docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("bits")) \
         .write.parquet(f"{folder}/fingerprints")
     marked = spark.read.parquet(f"{folder}/fingerprints")
-    prints = marked.groupBy("bits").agg(F.min("id").alias("first_id"))
+    marked.groupBy("bits").agg(F.min("id").alias("first_id")).write.parquet(f"{folder}/distinct")
+    prints = spark.read.parquet(f"{folder}/distinct")
     roots = connected_components(similar_fingerprints(prints, max_bits))
     grouped = prints.join(roots, F.col("bits") == F.col("node"), "left") \
         .select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
