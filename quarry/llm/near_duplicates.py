@@ -95,13 +95,17 @@ def similar_fingerprints(prints: DataFrame, max_bits: int, crowd: int = 2000) ->
     left = prints.select(bits.alias("a"), F.explode(F.array(*own)).alias("key"))
     right = prints.select(bits.alias("b"), F.explode(F.array(*tried)).alias("key"))
     crowded = left.groupBy("key").count().where(F.col("count") > crowd).select("key")
-    many = right.join(crowded, "key", "left_semi").select(F.col("b").alias("bits")).distinct()
-    left = left.join(crowded, "key", "left_anti").withColumnRenamed("key", "own_key")
+    many = None
+    if not crowded.isEmpty():
+        many = right.join(crowded, "key", "left_semi").select(F.col("b").alias("bits")).distinct()
+        left = left.join(crowded, "key", "left_anti")
+    left = left.withColumnRenamed("key", "own_key")
     a, b = F.col("a"), F.col("b")
     near = (F.col("own_key") == F.col("key")) & (a < b) \
         & (F.bit_count(a.bitwiseXOR(b)) <= max_bits) \
         & _chains_hold(a, b, ring, F.shiftright("own_key", 58))
-    return left.join(right, near).select("a", "b").union(links_by_midpoints(many, max_bits))
+    links = left.join(right, near).select("a", "b")
+    return links if many is None else links.union(links_by_midpoints(many, max_bits))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int, max_bits: int, text: str = "text",
