@@ -1,19 +1,21 @@
 """Secret scans: credentials in a text, also where it hides them in encoded layers.
 
-A text is scanned as it is. Then every URL-escaped, Unicode-escaped, base64-encoded or compressed
-run in it is decoded in place, and the result is scanned and decoded again, until nothing is left
-to decode or a layer comes back that was seen before. What a decoded layer shows is reported at
-the place in the original text that holds it.
+A text is scanned as it is. Then its URL and Unicode escapes are decoded in place, as often as it
+takes, and after them its base64-encoded or compressed runs, since escapes may be part of those.
+Each result is scanned and decoded again, until nothing is left to decode or a layer comes back
+that was seen before. What a decoded layer shows is reported at the place in the original text
+that holds it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,13 +33,18 @@ KINDS = {
 ORDER = {kind: place for place, kind in enumerate(KINDS)}
 #: Each match of "assign" holds one of these words in some case.
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
-#: Runs that may be encoded: URL escapes, Unicode escapes, base64 of 12 bytes or more.
-ENCODED = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|((?:\\u[0-9A-Fa-f]{4})+)"
-                     r"|((?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2})")
+#: URL escapes and Unicode escapes.
+ESCAPED = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|((?:\\u[0-9A-Fa-f]{4})+)")
+#: Runs that may be base64 of 12 bytes or more.
+PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})={0,2}")
+#: Characters of the shortest base64 run.
+LEAST_PACKED = 16
 #: Bytes that one compressed run may grow to; longer ones are left encoded.
 LARGEST_LAYER = 64 << 20
 
 Span = tuple[str, int, int]
+#: A decoded run: start, end, what it says.
+Part = tuple[int, int, str]
 
 
 def scan(text: str) -> list[Span]:
@@ -55,48 +62,128 @@ def _report_order(span: Span) -> tuple[int, int, int]:
     return span[1], ORDER[span[0]], span[2]
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Content of gzip or zlib data; null if it is neither, is cut off or is too large."""
+def _inflate(data: bytes) -> tuple[bytes, int] | None:
+    """Content of gzip or zlib data and how many bytes held it; null if it is neither, is cut off
+    or is too large."""
     if not (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"):
         return None
     try:
         stream = zlib.decompressobj(wbits=47)  # takes either header
         content = stream.decompress(data, LARGEST_LAYER)
-        return content if stream.eof else None
+        return (content, len(data) - len(stream.unused_data)) if stream.eof else None
     except zlib.error:
         return None
 
 
-def _decoded(run: re.Match) -> str | None:
-    """What an encoded run says; null if it does not decode to text."""
-    escaped, unicode_escaped, packed = run.groups()
+def _unescaped(run: re.Match) -> str | None:
+    """What a run of escapes says; null if it is not text."""
+    escaped, unicode_escaped = run.groups()
     try:
         if escaped:
             return bytes.fromhex(escaped.replace("%", "")).decode("utf-8")
-        if unicode_escaped:
-            return bytes.fromhex(unicode_escaped.replace("\\u", "")).decode("utf-16-be")
-        packed = packed.rstrip("=").replace("-", "+").replace("_", "/")
-        data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        text = (_inflate(data) or data).decode("utf-8")
-    except (binascii.Error, ValueError):
+        return bytes.fromhex(unicode_escaped.replace("\\u", "")).decode("utf-16-be")
+    except ValueError:
+        return None
+
+
+def _text(data: bytes) -> str | None:
+    """Data as text; null if it is not text."""
+    try:
+        text = data.decode("utf-8")
+    except ValueError:
         return None
     return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
+def _unpacked(packed: str) -> bytes:
+    """The bytes that base64 stands for, of either alphabet and with or without padding. A single
+    character after the last group of four says nothing and is left out."""
+    packed = packed[:-1] if len(packed) % 4 == 1 else packed
+    return base64.b64decode(packed.replace("-", "+").replace("_", "/") + "=" * (-len(packed) % 4))
+
+
+def _text_bytes(data: bytes) -> int:
+    """How many bytes from the start on are text; a last character may be cut off."""
+    try:
+        data.decode("utf-8")
+    except UnicodeDecodeError as error:
+        return len(data) if error.reason == "unexpected end of data" else error.start
+    return len(data)
+
+
+def _stretch(pieces: list[str]) -> tuple[int, str] | None:
+    """How many of the first ``pieces`` are base64 of one text, as many as can be, and the text,
+    inflated if it is compressed; null if there is none."""
+    if _unpacked("".join(pieces[:4])[:4])[:1] in (b"\x1f", b"\x78"):
+        inflated = _inflate(_unpacked("".join(pieces)))
+        text = _text(inflated[0]) if inflated else None
+        if text is not None:
+            ends = list(accumulate(map(len, pieces)))
+            return bisect_left(ends, -(-inflated[1] * 4 // 3)) + 1, text
+    count, data = 1, _unpacked(pieces[0][:len(pieces[0]) // 4 * 4])
+    while (good := _text_bytes(data)) == len(data) and count < len(pieces):
+        count = min(2 * count, len(pieces))
+        packed = "".join(pieces[:count])
+        data = _unpacked(packed[:len(packed) // 4 * 4])
+    ends = list(accumulate(map(len, pieces[:count])))
+    count = count if good == len(data) else bisect_right(ends, good * 4 // 3 + 1)
+    while count and ends[count - 1] >= LEAST_PACKED:
+        if ends[count - 1] % 4 != 1:
+            text = _text(_unpacked("".join(pieces[:count])))
+            if text is not None:
+                return count, text
+        count -= 1
+    return None
+
+
+def _packed_parts(run: re.Match, cuts: list[int]) -> Iterator[Part]:
+    """The base64 in a run: all of it or, where that is not text, the longest stretches that are.
+
+    Stretches begin and end at ``cuts``, the places where an escape was: ``/`` may belong to the
+    base64 or divide it from a path.
+    """
+    start, end = run.span(1)
+    edges = [start, *cuts[bisect_right(cuts, start):bisect_left(cuts, end)], end]
+    pieces = [run.string[a:b] for a, b in pairwise(edges)]
+    first = 0
+    while first < len(pieces):
+        found = _stretch(pieces[first:])
+        if found is None:
+            first += 1
+            continue
+        last = first + found[0]
+        yield edges[first], run.end() if last == len(pieces) else edges[last], found[1]
+        first = last
+
+
 class _Layer:
-    """A decoded text and how its positions map to the layer that it was decoded from."""
-
-    def __init__(self, text: str):
-        parts, at, self.outer = [], 0, [(0, 0, 0, 0)]  # decoded start, end; encoded start, end
-        for run in ENCODED.finditer(text):
-            found = _decoded(run)
-            if found is not None:
-                parts += [text[at:run.start()], found]
-                start = self.outer[-1][1] + run.start() - self.outer[-1][3]
-                self.outer.append((start, start + len(found), *run.span()))
-                at = run.end()
+    """A decoded text and how its positions map to the layer that it was decoded from.
+
+    ``cuts`` are the places in ``text`` where escapes began or ended, in order.
+    """
+
+    def __init__(self, text: str, cuts: list[int]):
+        escapes = list(ESCAPED.finditer(text)) if "%" in text or "\\u" in text else []
+        parts = [(*run.span(), found) for run in escapes
+                 if (found := _unescaped(run)) is not None]
+        cuts = sorted({*cuts, *(edge for run in escapes for edge in run.span())})
+        if not parts:
+            parts = [part for run in PACKED.finditer(text)
+                     for part in _packed_parts(run, cuts)]
+        pieces, at, self.outer = [], 0, [(0, 0, 0, 0)]  # decoded start, end; encoded start, end
+        for begin, end, found in parts:
+            pieces += [text[at:begin], found]
+            start = self.outer[-1][1] + begin - self.outer[-1][3]
+            self.outer.append((start, start + len(found), begin, end))
+            at = end
         self.changed = len(parts) > 0
-        self.text = "".join([*parts, text[at:]]) if parts else text
+        self.text = "".join([*pieces, text[at:]]) if parts else text
+        self.cuts = sorted({self._decoded_place(cut) for cut in cuts})
+
+    def _decoded_place(self, at: int) -> int:
+        """Where a place of the encoded text is in the decoded one."""
+        run = self.outer[bisect_right(self.outer, at, key=lambda r: r[2]) - 1]
+        return run[0] if at == run[2] else run[1] + max(at - run[3], 0)
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """The span of the encoded text that holds a span of the decoded one."""
@@ -111,8 +198,9 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     shown = scan(text)
     spans, seen, layers = set(shown), {hashlib.sha256(text.encode("utf-8", "replace")).digest()}, []
-    while (layer := _Layer(text)).changed:
-        text = layer.text
+    cuts: list[int] = []
+    while (layer := _Layer(text, cuts)).changed:
+        text, cuts = layer.text, layer.cuts
         digest = hashlib.sha256(text.encode("utf-8", "replace")).digest()
         if digest in seen:
             break
