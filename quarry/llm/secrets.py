@@ -87,12 +87,11 @@ def _unescaped(run: re.Match) -> str | None:
 
 
 def _text(data: bytes) -> str | None:
-    """Data as text; null if it is not text."""
+    """Data as text, whatever characters it has; null if it is not UTF-8."""
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8")
     except ValueError:
         return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def _unpacked(packed: str) -> bytes:
