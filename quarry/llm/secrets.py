@@ -10,12 +10,13 @@ that holds it.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,16 +36,26 @@ ORDER = {kind: place for place, kind in enumerate(KINDS)}
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 #: URL escapes and Unicode escapes.
 ESCAPED = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|((?:\\u[0-9A-Fa-f]{4})+)")
-#: Runs that may be base64 of 12 bytes or more.
-PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})={0,2}")
+#: Runs that may be base64 of 12 bytes or more, with all lines that it may be wrapped in.
+PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}"
+                    r"(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*)={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Bytes of UTF-8 that go on with a character.
+CONTINUED = bytes(range(0x80, 0xC0))
 #: Characters of the shortest base64 run.
 LEAST_PACKED = 16
-#: Bytes that one compressed run may grow to; longer ones are left encoded.
-LARGEST_LAYER = 64 << 20
+#: Bytes up to which the content of a compressed run takes its place in the text. Longer content is
+#: read in blocks of that many characters, each of which repeats the last ``OVERLAP`` of the one
+#: before.
+LARGEST_LAYER, OVERLAP = 64 << 20, 8 << 20
+#: Bytes that are inflated at once.
+INFLATED = 1 << 20
 
 Span = tuple[str, int, int]
 #: A decoded run: start, end, what it says.
 Part = tuple[int, int, str]
+#: Base64 characters without a break: start, end, number of the line.
+Piece = tuple[int, int, int]
 
 
 def scan(text: str) -> list[Span]:
@@ -62,17 +73,77 @@ def _report_order(span: Span) -> tuple[int, int, int]:
     return span[1], ORDER[span[0]], span[2]
 
 
-def _inflate(data: bytes) -> tuple[bytes, int] | None:
-    """Content of gzip or zlib data and how many bytes held it; null if it is neither, is cut off
-    or is too large."""
+def _is_compressed(data: bytes) -> bool:
+    """Whether data begins as gzip or zlib data does."""
     if not (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"):
-        return None
+        return False
     try:
-        stream = zlib.decompressobj(wbits=47)  # takes either header
-        content = stream.decompress(data, LARGEST_LAYER)
-        return (content, len(data) - len(stream.unused_data)) if stream.eof else None
+        zlib.decompressobj(wbits=47).decompress(data[:1024], 1024)  # takes either header
     except zlib.error:
+        return False
+    return True
+
+
+def _inflating(blocks: Iterator[bytes], unused: list[int]) -> Iterator[bytes]:
+    """Content of compressed data; ``unused`` gets the number of bytes after it in its block."""
+    stream = zlib.decompressobj(wbits=47)
+    for block in blocks:
+        more = True
+        while more and not stream.eof:
+            content = stream.decompress(block, INFLATED)
+            block = stream.unconsumed_tail
+            more = len(block) > 0 or len(content) == INFLATED
+            if content:
+                yield content
+        if stream.eof:
+            unused.append(len(stream.unused_data))
+            return
+    raise ValueError("compressed data is cut off")
+
+
+def _inflate(data: bytes) -> tuple[str, int] | None:
+    """The text in compressed data, however often it was compressed, and how many bytes held it;
+    null if it is not text or is cut off. Of a text over ``LARGEST_LAYER``, the secrets."""
+    unused: list[int] = []
+    outermost = blocks = _inflating(iter([data]), unused)
+    seen: set[bytes] = set()
+    try:
+        while _is_compressed(first := next(blocks, b"")):
+            digest = hashlib.sha256(first).digest()
+            if digest in seen:  # data that inflates to itself
+                return None
+            seen.add(digest)
+            blocks = _inflating(chain([first], blocks), [])
+        content, size = [first], len(first)
+        for block in blocks:
+            content.append(block)
+            size += len(block)
+            if size > LARGEST_LAYER:
+                text = _secrets_of_blocks(chain(content, blocks))
+                break
+        else:
+            text = b"".join(content).decode("utf-8")
+        for _ in outermost:  # to where the data ends, also behind what it wraps
+            pass
+    except (zlib.error, ValueError):
         return None
+    return text, len(data) - unused[0]
+
+
+def _secrets_of_blocks(blocks: Iterator[bytes]) -> str:
+    """One secret of each kind that a long text holds, as it is written there, a line for each."""
+    decoder, found = codecs.getincrementaldecoder("utf-8")(), {}
+    parts, size = [], 0
+    for block in chain(blocks, [b""]):
+        parts.append(decoder.decode(block, final=not block))
+        size += len(parts[-1])
+        if size >= LARGEST_LAYER or not block:
+            text = "".join(parts)
+            for kind, start, end in find_secrets(text)[1]:
+                found.setdefault(kind, text[start:end])
+            parts = [text[-OVERLAP:]]
+            size = len(parts[0])
+    return "\n".join(found.values())
 
 
 def _unescaped(run: re.Match) -> str | None:
@@ -110,18 +181,18 @@ def _text_bytes(data: bytes) -> int:
     return len(data)
 
 
-def _stretch(pieces: list[str]) -> tuple[int, str] | None:
-    """How many of the first ``pieces`` are base64 of one text, as many as can be, and the text,
-    inflated if it is compressed; null if there is none."""
+def _stretch(pieces: list[str], wrapped: int) -> tuple[int, str, bool] | None:
+    """How many of the first ``pieces`` are base64 of one text, as many as can be, the text, and
+    whether it was compressed; null if there is none. Only compressed data, which tells where
+    it ends, may go on after the first ``wrapped`` pieces."""
     if _unpacked("".join(pieces[:4])[:4])[:1] in (b"\x1f", b"\x78"):
         inflated = _inflate(_unpacked("".join(pieces)))
-        text = _text(inflated[0]) if inflated else None
-        if text is not None:
+        if inflated is not None:
             ends = list(accumulate(map(len, pieces)))
-            return bisect_left(ends, -(-inflated[1] * 4 // 3)) + 1, text
+            return bisect_left(ends, -(-inflated[1] * 4 // 3)) + 1, inflated[0], True
     count, data = 1, _unpacked(pieces[0][:len(pieces[0]) // 4 * 4])
-    while (good := _text_bytes(data)) == len(data) and count < len(pieces):
-        count = min(2 * count, len(pieces))
+    while (good := _text_bytes(data)) == len(data) and count < wrapped:
+        count = min(2 * count, wrapped)
         packed = "".join(pieces[:count])
         data = _unpacked(packed[:len(packed) // 4 * 4])
     ends = list(accumulate(map(len, pieces[:count])))
@@ -130,28 +201,76 @@ def _stretch(pieces: list[str]) -> tuple[int, str] | None:
         if ends[count - 1] % 4 != 1:
             text = _text(_unpacked("".join(pieces[:count])))
             if text is not None:
-                return count, text
+                return count, text, False
         count -= 1
     return None
 
 
+def _wrapped(pieces: list[Piece], first: int) -> int:
+    """The piece after those that may be one text wrapped in lines from piece ``first`` on: lines
+    of the same width, and a last one that is no wider."""
+    width, at, line = None, first, pieces[first][2]
+    while at < len(pieces):
+        begin, line = pieces[at][0], pieces[at][2]
+        after = at
+        while after < len(pieces) and pieces[after][2] == line:
+            after += 1
+        wide = pieces[after - 1][1] - begin
+        width = width or wide
+        if wide > width:
+            return at
+        at = after
+        if wide < width:
+            break
+    return at
+
+
+def _by_line(packed: list[str], pieces: list[Piece], text: str) -> Iterator[Part]:
+    """The text of wrapped base64 line by line, so that secrets are reported at their lines.
+
+    Line breaks go, but for those between two secrets: there each line is a value of its own.
+    """
+    ends, at, line = list(accumulate(map(len, packed))), 0, 0
+    data, done, before = text.encode("utf-8"), 0, None
+    while at < len(pieces):
+        after = at
+        while after < len(pieces) and pieces[after][2] == pieces[at][2]:
+            after += 1
+        stop = len(data) if after == len(pieces) else ends[after - 1] * 3 // 4
+        # A character that two lines share belongs to the first.
+        said = text[line:line + len(data[done:stop].translate(None, CONTINUED))]
+        if before is not None:
+            apart = any(end == len(before) for _, _, end in scan(before)) \
+                and any(start == 0 for _, start, _ in scan(said))
+            yield pieces[at - 1][1], pieces[at][0], "\n" if apart else ""
+        yield pieces[at][0], pieces[after - 1][1], said
+        at, line, done, before = after, line + len(said), stop, said
+
+
 def _packed_parts(run: re.Match, cuts: list[int]) -> Iterator[Part]:
     """The base64 in a run: all of it or, where that is not text, the longest stretches that are.
 
-    Stretches begin and end at ``cuts``, the places where an escape was: ``/`` may belong to the
-    base64 or divide it from a path.
+    Stretches begin and end at line breaks and at ``cuts``, the places where an escape was: ``/``
+    may belong to the base64 or divide it from a path.
     """
-    start, end = run.span(1)
-    edges = [start, *cuts[bisect_right(cuts, start):bisect_left(cuts, end)], end]
-    pieces = [run.string[a:b] for a, b in pairwise(edges)]
+    pieces: list[Piece] = []
+    for number, line in enumerate(LINE.finditer(run.string, *run.span(1))):
+        start, end = line.span()
+        edges = [start, *cuts[bisect_right(cuts, start):bisect_left(cuts, end)], end]
+        pieces += [(a, b, number) for a, b in pairwise(edges)]
+    packed = [run.string[a:b] for a, b, _ in pieces]
     first = 0
     while first < len(pieces):
-        found = _stretch(pieces[first:])
+        found = _stretch(packed[first:], _wrapped(pieces, first) - first)
         if found is None:
             first += 1
             continue
-        last = first + found[0]
-        yield edges[first], run.end() if last == len(pieces) else edges[last], found[1]
+        last, (_, text, inflated) = first + found[0], found
+        parts = [(pieces[first][0], pieces[last - 1][1], text)] if inflated \
+            else list(_by_line(packed[first:last], pieces[first:last], text))
+        if last == len(pieces):  # the padding belongs to the last part
+            parts[-1] = (parts[-1][0], run.end(), parts[-1][2])
+        yield from parts
         first = last
 
 
