@@ -1,6 +1,6 @@
 """Chat formatting: conversations whose assistant calls tools, as canonical JSON messages.
 
-Calls are joined with their results by identifier, checked against the tools' schemas and put
+Calls are joined with their results by conversation and identifier, checked against the tools' schemas and put
 in an order in which every call follows the one that it builds on.
 """
 
@@ -79,10 +79,12 @@ def call_order(calls: DataFrame) -> DataFrame:
                         .alias("depth"))
 
 
-def _one_each(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per ``key``: of rows that share it, the first by ``columns``."""
-    return rows.where(F.col(key).isNotNull()).groupBy(key) \
-        .agg(F.min(F.struct(*columns)).alias("row")).select(key, "row.*")
+def _one_each(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``key``, the conversation and identifier: of rows that share it, the first by
+    ``columns``. As one value, keys without a conversation are equal too."""
+    return rows.where("call_id is not null") \
+        .groupBy(F.struct("conv_id", "call_id").alias("key")) \
+        .agg(F.min(F.struct(*columns)).alias("row")).select("key", "row.*")
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
@@ -91,18 +93,22 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     ``problem`` and ``message`` (canonical JSON).
 
     ``messages`` has conv_id, turn, role and text; ``calls`` conv_id, turn, call_id, name,
-    arguments (JSON) and after (the call that it builds on, or null); ``results`` call_id and
-    content. Within a turn its text comes first (part 0), then each call (1) with its result (2).
+    arguments (JSON) and after (the call that it builds on, or null); ``results`` conv_id, call_id
+    and content. Identifiers need to be unique only within a conversation. Within a turn its text comes first (part 0), then each call (1) with its result (2).
     ``problem`` says why a call is unfit for training: bad arguments, no result, or a circle of
     calls. Such calls stay, with their arguments as text if they are no JSON. Of calls, or
-    results, that share an identifier the first by its columns stands; without an identifier, or
+    results, that share conversation and identifier the first by its columns stands; without an identifier, or
     without a call for a result, there is nothing to link and the row is left out. Repeated
     messages stay repeated.
     """
-    calls = _one_each(calls, "call_id", ["turn", "conv_id", "name", "arguments", "after"])
-    results = _one_each(results, "call_id", ["content"]).withColumn("answered", F.lit(True))
-    linked = calls.join(results, "call_id", "left") \
-        .join(call_order(calls), "call_id").drop("turn").withColumnRenamed("place", "turn")
+    calls = _one_each(calls, ["turn", "name", "arguments", "after"])
+    results = _one_each(results, ["content"]).withColumn("answered", F.lit(True))
+    order = call_order(calls.select(
+        F.col("key").alias("call_id"), "turn",
+        F.struct(F.col("key.conv_id"), F.col("after").alias("call_id")).alias("after")))
+    linked = calls.join(results, "key", "left") \
+        .join(order.withColumnRenamed("call_id", "key"), "key").drop("turn") \
+        .withColumnRenamed("place", "turn").select("key.*", "*").drop("key")
 
     @F.pandas_udf("problem string, message string")
     def written_call(ids: pd.Series, names: pd.Series, arguments: pd.Series) -> pd.DataFrame:
