@@ -1,7 +1,7 @@
 """Document fingerprints: a Merkle tree over the sections and paragraphs of a text.
 
-A section ends at a blank line, a paragraph at a line end; the leaves are the paragraph's
-sentences. Every node's digest is made from its children's, so equal roots mean equal texts,
+A section ends at a blank line, a paragraph at a line end. Its sentences are cut into leaves of a
+few words, after words that their own hash chooses, so an edit moves no cut elsewhere. Every node's digest is made from its children's, so equal roots mean equal texts,
 and two versions of a text differ only along the branches that lead to an edit. All of it is
 built from Spark's own functions.
 """
@@ -15,10 +15,34 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
 SENTENCE_END = r"(?<=[.!?] )"
+#: A word ends with the first character that is no letter. In scripts that put no spaces between
+#: words, each character counts as one.
+WORD_END = (r"(?<=[\P{L}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+            r"\p{IsMyanmar}\p{IsTibetan}])")
+#: One word in so many ends a leaf.
+LEAF_WORDS = 4
+
+
+def _leaves(sentences: Column) -> Column:
+    """Digests of the leaves of each sentence, from its words."""
+    def with_ends(words: Column) -> Column:
+        ends = F.transform(words, lambda word, i: F.when(
+            (F.pmod(F.xxhash64(word), F.lit(LEAF_WORDS)) == 0) | (i == F.size(words) - 1), i + 1))
+        return F.struct(words.alias("words"), F.filter(ends, lambda end: end.isNotNull())
+                        .alias("ends"))
+
+    def digests(cut: Column) -> Column:
+        def digest(end: Column, i: Column) -> Column:
+            start = F.when(i > 0, F.get(cut["ends"], i - 1)).otherwise(0)
+            return F.xxhash64(F.slice(cut["words"], start + 1, end - start))
+        return F.transform(cut["ends"], digest)
+
+    words = F.transform(sentences, lambda sentence: F.split(sentence, WORD_END, -1))
+    return F.transform(F.transform(words, with_ends), digests)
 
 
 def text_tree(text: str | Column) -> Column:
-    """Digests of a text's sentences, by section and paragraph; null counts as empty.
+    """Digests of a text's leaves, by section, paragraph and sentence; null counts as empty.
 
     The pieces keep their separators, so together they are the whole text.
     """
@@ -27,8 +51,8 @@ def text_tree(text: str | Column) -> Column:
 
     return F.transform(
         pieces(F.coalesce(text, F.lit("")), SECTION_END), lambda section: F.transform(
-            pieces(section, PARAGRAPH_END), lambda paragraph: F.transform(
-                pieces(paragraph, SENTENCE_END), lambda sentence: F.xxhash64(sentence))))
+            pieces(section, PARAGRAPH_END), lambda paragraph: _leaves(
+                pieces(paragraph, SENTENCE_END))))
 
 
 def section_digests(tree: str | Column) -> Column:
@@ -44,8 +68,8 @@ def root_digest(tree: str | Column) -> Column:
 
 def likeness(a: str | Column, b: str | Column) -> Column:
     """Share of leaves that two trees have in common: 1 for equal texts, 0 without a common
-    sentence (twice the common leaves over the leaves of both, each distinct leaf once)."""
-    a, b = (F.array_distinct(F.flatten(F.flatten(t))) for t in (a, b))
+    leaf (twice the common leaves over the leaves of both, each distinct leaf once)."""
+    a, b = (F.array_distinct(F.flatten(F.flatten(F.flatten(t)))) for t in (a, b))
     return 2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
@@ -101,13 +125,14 @@ def compare_with_edits(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     if buckets is None:
         buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("body")) \
-        .withColumn("tree", text_tree("body"))
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
     chars, replaced = F.length("body"), F.floor(F.length("body") / 3).cast("int")
     edited = F.concat(F.substring("body", F.lit(1), chars - replaced),
                       F.substring("next_body", F.lit(1), replaced))
-    return with_next_row(rows, "id", ["body", "tree"], buckets) \
-        .select("id", "tree", "next_tree", chars.cast("long").alias("n_chars"),
+    # The trees are made after the rows have moved: their digests do not compress.
+    return with_next_row(rows, "id", ["body"], buckets) \
+        .select("id", text_tree("body").alias("tree"), text_tree("next_body").alias("next_tree"),
+                chars.cast("long").alias("n_chars"),
                 edited.alias("edited")) \
         .withColumn("edited_tree", text_tree("edited")) \
         .select(F.col("id").alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
