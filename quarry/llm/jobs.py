@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (exact_duplicates, grading, merkle, mixing, near_duplicates, pieces,
-                        secrets, token_counts, url_rules)
+from quarry.llm import (exact_duplicates, fill_in_middle, grading, language_id, merkle, mixing,
+                        near_duplicates, pieces, secrets, source_divergence, token_counts,
+                        url_rules)
 from quarry.llm.batches import use_text_batches
 from quarry.sources.tables import read_table_files
 
@@ -123,3 +124,28 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact duplicates of each document, and whether it is the one that stays."""
     return exact_duplicates.exact_duplicate_groups(_documents(spark, tables_dir))
+
+
+def middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is written for fill-in-the-middle training, and that it can be restored."""
+    written = fill_in_middle.fill_in_middle(_documents(spark, tables_dir))
+    return written.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return source_divergence.divergence(_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; ``held_out`` marks the
+    others, on which the accuracy can be measured."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang", (F.pmod(
+        F.crc32(name.cast("binary")), F.lit(4)) == 2).alias("held_out"))
+    model = language_id.train(docs.where("not held_out"))
+    return docs.select("doc_id", "held_out", language_id.predicted("text", model).alias("guess")) \
+        .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
