@@ -24,8 +24,8 @@ from quarry.session import work_dir
 
 #: A term in UTF-8: letters A to Z in either case and all characters beyond ASCII.
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
-#: Different terms that a task holds before it hands their counts on.
-HELD_TERMS = 200_000
+#: Different terms, by source, that a task holds before it hands their counts on.
+HELD_TERMS = 1_000_000
 #: Probabilities are whole numbers of this fraction; each count is raised by ``EXTRA`` first.
 SCALE, EXTRA = 1_000_000_000, 5
 #: ``SCALE`` in steps that keep products within 64 bits for up to 9 * 10**15 terms.
@@ -34,35 +34,43 @@ STEP = 1000
 CELLS = 1 << 22
 
 Number = Column | np.ndarray | int
-COUNTED = "lang string, source string, term binary, occurrences long, documents long"
+COUNTED = "lang string, term binary, documents long, places array<int>, counts array<long>"
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by language and source, for the documents of one
-    task. Each pair of language and source also has a row without a term."""
-    names = ["lang", "source", "term", "occurrences", "documents"]
-    occurrences, documents = defaultdict(Counter), defaultdict(Counter)
+    """Terms of the documents of one task, by language: how many ``documents`` have each, and its
+    ``counts`` in the sources at ``places``."""
+    occurrences, documents = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
     held = 0
 
     def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, source), found in occurrences.items():
-            size, within = len(found) + 1, documents[lang, source]
+        for lang, within in documents.items():
+            row = dict(zip(within, range(len(within)), strict=True))
+            sources = occurrences[lang]
+            rows = np.fromiter((row[t] for found in sources.values() for t in found), np.int64)
+            counts = np.fromiter((n for found in sources.values() for n in found.values()), np.int64)
+            places = np.repeat(np.array(list(sources), np.int32), list(map(len, sources.values())))
+            order = np.argsort(rows, kind="stable")
+            starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(row)))])
+            starts = pa.array(starts, pa.int32())
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
-                pa.array([None, *found], pa.binary()), pa.array([0, *found.values()], pa.int64()),
-                pa.array([0, *map(within.__getitem__, found)], pa.int64())], names)
+                pa.array([lang] * len(row), pa.string()), pa.array(row, pa.binary()),
+                pa.array(within.values(), pa.int64()),
+                pa.ListArray.from_arrays(starts, pa.array(places[order])),
+                pa.ListArray.from_arrays(starts, pa.array(counts[order]))],
+                ["lang", "term", "documents", "places", "counts"])
         occurrences.clear()
         documents.clear()
 
     for batch in batches:
-        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text")),
-                                      strict=True):
-            group = lang.as_py(), source.as_py()
-            found = Counter(map(itemgetter(0), TERM.finditer(text.as_py().lower())))
-            held -= len(occurrences[group])
-            occurrences[group].update(found)
-            documents[group].update(found.keys())
-            held += len(occurrences[group])
+        for lang, place, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "place")),
+                                     batch.column("text"), strict=True):
+            found, known = Counter(map(itemgetter(0), TERM.finditer(text.as_py().lower()))), \
+                occurrences[lang][place]
+            held -= len(known)
+            known.update(found)
+            documents[lang].update(found.keys())
+            held += len(known)
             if held > HELD_TERMS:
                 yield from counted()
                 held = 0
@@ -140,36 +148,40 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    given = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source, text)]
-    counted = stored(docs.select(
-        given[0].alias("lang"), given[1].alias("source"), given[2].cast("binary").alias("text"))
-        .mapInArrow(count_terms, COUNTED).select(
-            "lang", "source", "occurrences", "documents", F.col("term").cast("string").alias("term"),
-            F.shiftright(F.xxhash64("term"), 64 - digest_bits).alias("digest")), "counted")
-    sources = stored(counted.where("term is null").select("lang", "source").distinct()
-                     .withColumn("place", F.row_number().over(
-                         Window.partitionBy("lang").orderBy("source")) - 1), "sources")
-    used = counted.where("term is not null").join(sources, ["lang", "source"])
-
-    def frequent(rows: DataFrame, term: Column) -> DataFrame:
-        """Kept terms, one row each, with the places of the sources that use them."""
-        return rows.select("lang", "digest", term.alias("term"), "place", "occurrences", "documents") \
-            .repartition("lang", "digest") \
-            .groupBy("lang", "digest", "term", "place") \
-            .agg(F.sum("occurrences").alias("n"), F.sum("documents").alias("documents")) \
-            .groupBy("lang", "digest", "term") \
-            .agg(F.sum("documents").alias("documents"), F.sum("n").alias("in_language"),
-                 F.collect_list(F.struct("place", "n")).alias("uses")) \
+    body, *group = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
+                    for c, name in ((text, "text"), (lang, "lang"), (source, "source"))]
+    sources = stored(docs.select(*group).distinct().withColumn("place", F.row_number().over(
+        Window.partitionBy("lang").orderBy("source")) - 1), "sources")
+    counted = stored(docs.select(*group, body.cast("binary").alias("text"))
+                     .join(sources, ["lang", "source"]).select("lang", "place", "text")
+                     .mapInArrow(count_terms, COUNTED)
+                     .withColumn("term", F.col("term").cast("string"))
+                     .withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)),
+                     "counted")
+
+    def frequent(rows: DataFrame, *term: str) -> DataFrame:
+        return rows.groupBy(*term).agg(F.sum("documents").alias("documents")) \
             .where(F.col("documents") >= least_documents).drop("documents")
 
-    by_digest = stored(frequent(used, F.lit(None).cast("string")), "by-digest")
-    names = stored(counted.where("term is not null").select("digest", "term")
-                   .join(by_digest.select("digest").distinct(), "digest", "left_semi")
+    digests = stored(frequent(counted, "lang", "digest"), "digests")
+    names = stored(counted.select("digest", "term")
+                   .join(digests.select("digest").distinct(), "digest", "left_semi")
                    .groupBy("digest").agg(F.min("term").alias("name"), F.max("term").alias("last")),
                    "names")
-    shared = names.where("name <> last").select("digest")
-    kept = stored(by_digest.join(shared, "digest", "left_anti").unionByName(
-        frequent(used.join(shared, "digest", "left_semi"), F.col("term"))), "kept")
+    shared = stored(names.where("name <> last").select("digest"), "shared")
+    by_digest = counted.join(digests.join(shared, "digest", "left_anti"), ["lang", "digest"],
+                             "left_semi").withColumn("term", F.lit(None).cast("string"))
+    by_text = counted.join(shared, "digest", "left_semi")
+    by_text = by_text.join(frequent(by_text, "lang", "term"), ["lang", "term"], "left_semi")
+    uses = ["lang", "digest", "term", "places", "counts"]
+    kept = stored(by_digest.select(*uses).unionByName(by_text.select(*uses))
+                  .repartition("lang", "digest")
+                  .select("lang", "digest", "term", F.explode(F.arrays_zip("places", "counts")))
+                  .groupBy("lang", "digest", "term", F.col("col.places").alias("place"))
+                  .agg(F.sum("col.counts").alias("n"))
+                  .groupBy("lang", "digest", "term")
+                  .agg(F.sum("n").alias("in_language"),
+                       F.collect_list(F.struct("place", "n")).alias("uses")), "kept")
 
     # One row per source and per language, whatever the size of the texts.
     sizes = kept.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.place") \
