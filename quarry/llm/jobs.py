@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (exact_duplicates, fill_in_middle, grading, language_id, merkle, mixing,
                         near_duplicates, pieces, secrets, source_divergence, token_counts,
                         url_rules)
-from quarry.llm.batches import use_text_batches
 from quarry.sources.tables import read_table_files
 
 #: Words in a shingle and differing bits of a near duplicate.
@@ -42,8 +41,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def mix_sources(docs: DataFrame, share: float, epochs: int) -> DataFrame:
-    """``docs`` mixed by domain (the bulk crawl or curated sources), language and source."""
+def mix_sources(docs: DataFrame, share: float | None, epochs: int) -> DataFrame:
+    """``docs`` mixed by domain (the bulk crawl or curated sources), language and source. Without a
+    ``share``, curated documents are used whole and the crawl up to its weight beside them."""
     domain = F.when(F.col("source") == CRAWL, "crawl").otherwise("curated")
     return mixing.mix(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")},
                       MIX_WEIGHTS, share=share, epochs=epochs)
@@ -106,17 +106,16 @@ def rating_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def grade_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with ``graded``: expected grade and chance of the best one."""
-    use_text_batches(docs.sparkSession)
+def document_grade(docs: DataFrame, tables_dir: str) -> Column:
+    """Expected grade of each document of ``docs`` and chance of the best one."""
     labels = read_table_files(docs.sparkSession, tables_dir, "labels")
-    model = grading.train(docs, rating_grades(labels), levels=3)
-    return docs.withColumn("graded", grading.grade("text", model))
+    return grading.grade("text", grading.train(docs, rating_grades(labels), levels=3))
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document, and whether it is kept for training."""
-    return grade_documents(_documents(spark, tables_dir), tables_dir).select(
+    docs = _documents(spark, tables_dir)
+    return docs.select("doc_id", document_grade(docs, tables_dir).alias("graded")).select(
         "doc_id", F.col("graded.expected").alias("expected_grade"),
         F.col("graded.tail").alias("fit_chance"), (F.col("graded.tail") >= 0.5).alias("kept"))
 

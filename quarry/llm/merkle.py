@@ -1,9 +1,10 @@
 """Document fingerprints: a Merkle tree over the sections and paragraphs of a text.
 
-A section ends at a blank line, a paragraph at a line end. Its sentences are cut into leaves of a
-few words, after words that their own hash chooses, so an edit moves no cut elsewhere. Every node's digest is made from its children's, so equal roots mean equal texts,
-and two versions of a text differ only along the branches that lead to an edit. All of it is
-built from Spark's own functions.
+A section ends at a blank line, a paragraph at a line end. Paragraphs are cut into leaves after
+sentences and after words with certain last letters, so an edit moves no cut elsewhere. Every node's
+digest is made from its children's, and the root also from the text's own SHA-256: equal roots mean
+equal texts, and two versions of a text differ only along the branches that lead to an edit. All of
+it is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,35 +15,18 @@ from pyspark.sql import functions as F
 
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
-SENTENCE_END = r"(?<=[.!?] )"
-#: A word ends with the first character that is no letter. In scripts that put no spaces between
-#: words, each character counts as one.
-WORD_END = (r"(?<=[\P{L}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
-            r"\p{IsMyanmar}\p{IsTibetan}])")
-#: One word in so many ends a leaf.
-LEAF_WORDS = 4
-
-
-def _leaves(sentences: Column) -> Column:
-    """Digests of the leaves of each sentence, from its words."""
-    def with_ends(words: Column) -> Column:
-        ends = F.transform(words, lambda word, i: F.when(
-            (F.pmod(F.xxhash64(word), F.lit(LEAF_WORDS)) == 0) | (i == F.size(words) - 1), i + 1))
-        return F.struct(words.alias("words"), F.filter(ends, lambda end: end.isNotNull())
-                        .alias("ends"))
-
-    def digests(cut: Column) -> Column:
-        def digest(end: Column, i: Column) -> Column:
-            start = F.when(i > 0, F.get(cut["ends"], i - 1)).otherwise(0)
-            return F.xxhash64(F.slice(cut["words"], start + 1, end - start))
-        return F.transform(cut["ends"], digest)
-
-    words = F.transform(sentences, lambda sentence: F.split(sentence, WORD_END, -1))
-    return F.transform(F.transform(words, with_ends), digests)
+#: Last letters of the words that end a leaf, about one word in eight.
+LAST_LETTERS = "ghlmxйхмьνنمه"
+#: Characters that end a leaf in scripts that put no spaces between words: one in sixteen.
+LAST_SIGNS = "".join(f"\\u{first:04x}-\\u{first + 15:04x}" for first in range(0x3000, 0xD800, 0x100))
+LEAF_END = (rf"(?<=[.!?{LAST_LETTERS}][ ,.;:!?])"
+            rf"|(?<=[\u0e40-\uffff&&[\u0e40-\u0e44{LAST_SIGNS}]])")
+#: Bytes of text in a range of keys, which one task sorts.
+RANGE_BYTES = 16 << 20
 
 
 def text_tree(text: str | Column) -> Column:
-    """Digests of a text's leaves, by section, paragraph and sentence; null counts as empty.
+    """Digests of a text's leaves, by section and paragraph; null counts as empty.
 
     The pieces keep their separators, so together they are the whole text.
     """
@@ -51,8 +35,8 @@ def text_tree(text: str | Column) -> Column:
 
     return F.transform(
         pieces(F.coalesce(text, F.lit("")), SECTION_END), lambda section: F.transform(
-            pieces(section, PARAGRAPH_END), lambda paragraph: _leaves(
-                pieces(paragraph, SENTENCE_END))))
+            pieces(section, PARAGRAPH_END), lambda paragraph: F.transform(
+                pieces(paragraph, LEAF_END), lambda leaf: F.xxhash64(leaf))))
 
 
 def section_digests(tree: str | Column) -> Column:
@@ -61,15 +45,21 @@ def section_digests(tree: str | Column) -> Column:
         F.transform(section, lambda paragraph: F.xxhash64(paragraph))))
 
 
-def root_digest(tree: str | Column) -> Column:
-    """The root's SHA-256, in hex: equal for equal texts."""
-    return F.sha2(F.array_join(section_digests(tree).cast("array<string>"), ","), 256)
+def root_digest(tree: str | Column, text: str | Column) -> Column:
+    """The root's SHA-256, in hex, equal only for equal texts: of the digests of the sections and
+    the text's own."""
+    return F.sha2(F.concat_ws(",", section_digests(tree).cast("array<string>"),
+                              F.sha2(F.coalesce(text, F.lit("")), 256)), 256)
+
+
+def leaves(tree: str | Column) -> Column:
+    """The different leaves of a tree."""
+    return F.array_distinct(F.flatten(F.flatten(tree)))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of leaves that two trees have in common: 1 for equal texts, 0 without a common
-    leaf (twice the common leaves over the leaves of both, each distinct leaf once)."""
-    a, b = (F.array_distinct(F.flatten(F.flatten(F.flatten(t)))) for t in (a, b))
+    """Share of ``leaves`` that two trees have in common: 1 for equal texts, 0 without a common
+    leaf (twice the common leaves over the leaves of both)."""
     return 2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
@@ -121,23 +111,26 @@ def compare_with_edits(docs: DataFrame, text: str = "text", key: str = "doc_id",
     The edit replaces the last third of the text by the start of the next document, in
     descending order of ``key``. Returns ``key``, ``n_chars``, ``edited_sha256``,
     ``fingerprint`` and ``edited_fingerprint`` (roots), ``near_edited`` and ``near_next`` (how
-    alike the trees are) and ``changed_paragraph`` (where the edit was found; null if nowhere).
+    alike the trees are) and ``changed_paragraph`` (where the edit was found; null if nowhere). Null
+    texts count as empty. Null keys come last, and rows with equal keys follow each other in an
+    order of their own; a single row is its own next one. An empty table gives no rows.
     """
-    if buckets is None:
-        buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
+    if buckets is None:
+        size = rows.agg(F.sum(F.octet_length("body").cast("long"))).first()[0] or 0
+        buckets = 8 + size // RANGE_BYTES
     chars, replaced = F.length("body"), F.floor(F.length("body") / 3).cast("int")
     edited = F.concat(F.substring("body", F.lit(1), chars - replaced),
                       F.substring("next_body", F.lit(1), replaced))
-    # The trees are made after the rows have moved: their digests do not compress.
-    return with_next_row(rows, "id", ["body"], buckets) \
-        .select("id", text_tree("body").alias("tree"), text_tree("next_body").alias("next_tree"),
-                chars.cast("long").alias("n_chars"),
+    trees = with_next_row(rows.withColumn("tree", text_tree("body"))
+                          .withColumn("leaves", leaves("tree")), "id", ["body", "leaves"], buckets) \
+        .select("id", "body", "tree", "leaves", "next_leaves", chars.cast("long").alias("n_chars"),
                 edited.alias("edited")) \
-        .withColumn("edited_tree", text_tree("edited")) \
-        .select(F.col("id").alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                root_digest("tree").alias("fingerprint"),
-                root_digest("edited_tree").alias("edited_fingerprint"),
-                likeness("tree", "edited_tree").alias("near_edited"),
-                likeness("tree", "next_tree").alias("near_next"),
-                first_changed_paragraph("tree", "edited_tree").alias("changed_paragraph"))
+        .withColumn("edited_tree", text_tree("edited"))
+    return trees.select(
+        F.col("id").alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        root_digest("tree", "body").alias("fingerprint"),
+        root_digest("edited_tree", "edited").alias("edited_fingerprint"),
+        likeness("leaves", leaves("edited_tree")).alias("near_edited"),
+        likeness("leaves", "next_leaves").alias("near_next"),
+        first_changed_paragraph("tree", "edited_tree").alias("changed_paragraph"))

@@ -23,8 +23,21 @@ SLICE_BITS = 16
 
 def word_count(text: str | Column) -> Column:
     """Words of a text (runs without white space), as a measure of its tokens."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^\s+", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+(?=\S)")))
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
+
+
+def fitting_share(available: Mapping[Path, int], weights: Mapping[Path, float]) -> float:
+    """Share of the tokens that can be used without moving off the weights of the first level: its
+    part of greatest weight is used whole, and the others give what they weigh beside it."""
+    parts: dict[Path, int] = {}
+    for leaf, tokens in available.items():
+        parts[leaf[:1]] = parts.get(leaf[:1], 0) + tokens
+    parts = {part: tokens for part, tokens in parts.items() if tokens}
+    if not parts:
+        return 1.0
+    weight = {part: weights.get(part, 1.0) for part in parts}
+    main = max(sorted(parts, key=str), key=weight.__getitem__)
+    return min(1.0, parts[main] * sum(weight.values()) / weight[main] / sum(parts.values()))
 
 
 def share_budget(available: Mapping[Path, int], weights: Mapping[Path, float],
@@ -62,32 +75,35 @@ def share_budget(available: Mapping[Path, int], weights: Mapping[Path, float],
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, float],
-        share: float, epochs: int = 1, seed: int = 0, text: str = "text", key: str = "doc_id",
+        share: float | None = None, epochs: int = 1, seed: int = 0, text: str = "text", key: str = "doc_id",
         max_leaves: int = 100_000) -> DataFrame:
     """The rows of ``docs`` chosen for a mix, with ``epoch`` (from 1) in place of any column of
     that name; a row comes once for each epoch that takes it.
 
     ``levels`` names the tree's levels from the top and how a row falls into them; null is a
-    value like any other. The budget is ``share`` of the words in ``docs``. A leaf gives all its
+    value like any other. The budget is ``share`` of the words in ``docs``; without it, what
+    ``fitting_share`` finds for the weights and the words that there are. A leaf gives all its
     rows in each full epoch and, in the last, those that come first in that epoch's seeded order
     until its budget is met, the row that meets it included. Rows that share ``key`` have one
     place in the order. Only the leaves' totals come to the driver; a tree with more than
     ``max_leaves`` leaves is refused.
     """
-    if not 0 <= share <= epochs:
+    if share is not None and not 0 <= share <= epochs:
         raise ValueError("share must be from 0 to the number of epochs")
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "mix")
     names = [f"_level_{i}" for i in range(len(levels))]
     docs = docs.drop("epoch")
-    placed = docs.withColumns({n: c.cast("string") for n, c in
-                               zip(names, levels.values(), strict=True)})
-    placed.select(*names, F.col(key).alias("id"), word_count(F.col(text)).alias("words")) \
+    # The input row is one value, so its columns may have any names.
+    placed = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("id"), *[
+        c.cast("string").alias(n) for n, c in zip(names, levels.values(), strict=True)])
+    placed.select(*names, "id", word_count(F.col(f"row.{text}")).alias("words")) \
         .write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     totals = {tuple(row[:-1]): row[-1] for row in sizes.groupBy(*names).agg(F.sum("words"))
               .limit(max_leaves + 1).collect()}
     if len(totals) > max_leaves:
         raise ValueError(f"the tree has more than {max_leaves} leaves")
+    share = fitting_share(totals, weights) if share is None else share
     shares = share_budget({leaf: n * epochs for leaf, n in totals.items()}, weights,
                           share * sum(totals.values()))
     plan = [(*leaf, *(divmod(round(amount), totals[leaf]) if totals[leaf] else (0, 0)))
@@ -122,6 +138,6 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
     found = leaves.join(spark.read.parquet(f"{folder}/ends").withColumnsRenamed(
         {n: f"{n}_" for n in names}), [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names], "left") \
         .select(*names, "full_epochs", "last_place")
-    taken = F.col("full_epochs") + F.when(order(key) <= F.col("last_place"), 1).otherwise(0)
-    return in_leaf(placed, found).withColumn("_taken", taken).where("_taken > 0") \
-        .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_taken")).alias("epoch"))
+    taken = F.col("full_epochs") + F.when(order("id") <= F.col("last_place"), 1).otherwise(0)
+    return in_leaf(placed, found).withColumn("taken", taken).where("taken > 0") \
+        .select("row.*", F.explode(F.sequence(F.lit(1).cast("long"), "taken")).alias("epoch"))

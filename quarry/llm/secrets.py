@@ -101,11 +101,20 @@ def _inflating(blocks: Iterator[bytes], unused: list[int]) -> Iterator[bytes]:
     raise ValueError("compressed data is cut off")
 
 
-def _inflate(data: bytes) -> tuple[str, int] | None:
+def _inflate(packed: Iterator[bytes]) -> tuple[str, int] | None:
     """The text in compressed data, however often it was compressed, and how many bytes held it;
-    null if it is not text or is cut off. Of a text over ``LARGEST_LAYER``, the secrets."""
+    null if it is not text or is cut off. Of a text over ``LARGEST_LAYER``, the secrets. Reads no
+    further than the data goes or makes sense."""
     unused: list[int] = []
-    outermost = blocks = _inflating(iter([data]), unused)
+    taken = 0
+
+    def counted() -> Iterator[bytes]:
+        nonlocal taken
+        for block in packed:
+            taken += len(block)
+            yield block
+
+    outermost = blocks = _inflating(counted(), unused)
     seen: set[bytes] = set()
     try:
         while _is_compressed(first := next(blocks, b"")):
@@ -127,7 +136,7 @@ def _inflate(data: bytes) -> tuple[str, int] | None:
             pass
     except (zlib.error, ValueError):
         return None
-    return text, len(data) - unused[0]
+    return text, taken - unused[0]
 
 
 def _secrets_of_blocks(blocks: Iterator[bytes]) -> str:
@@ -181,48 +190,78 @@ def _text_bytes(data: bytes) -> int:
     return len(data)
 
 
-def _stretch(pieces: list[str], wrapped: int) -> tuple[int, str, bool] | None:
-    """How many of the first ``pieces`` are base64 of one text, as many as can be, the text, and
-    whether it was compressed; null if there is none. Only compressed data, which tells where
-    it ends, may go on after the first ``wrapped`` pieces."""
-    if _unpacked("".join(pieces[:4])[:4])[:1] in (b"\x1f", b"\x78"):
-        inflated = _inflate(_unpacked("".join(pieces)))
-        if inflated is not None:
-            ends = list(accumulate(map(len, pieces)))
-            return bisect_left(ends, -(-inflated[1] * 4 // 3)) + 1, inflated[0], True
-    count, data = 1, _unpacked(pieces[0][:len(pieces[0]) // 4 * 4])
-    while (good := _text_bytes(data)) == len(data) and count < wrapped:
-        count = min(2 * count, wrapped)
-        packed = "".join(pieces[:count])
-        data = _unpacked(packed[:len(packed) // 4 * 4])
-    ends = list(accumulate(map(len, pieces[:count])))
-    count = count if good == len(data) else bisect_right(ends, good * 4 // 3 + 1)
-    while count and ends[count - 1] >= LEAST_PACKED:
-        if ends[count - 1] % 4 != 1:
-            text = _text(_unpacked("".join(pieces[:count])))
-            if text is not None:
-                return count, text, False
-        count -= 1
-    return None
-
-
-def _wrapped(pieces: list[Piece], first: int) -> int:
-    """The piece after those that may be one text wrapped in lines from piece ``first`` on: lines
-    of the same width, and a last one that is no wider."""
-    width, at, line = None, first, pieces[first][2]
-    while at < len(pieces):
-        begin, line = pieces[at][0], pieces[at][2]
-        after = at
-        while after < len(pieces) and pieces[after][2] == line:
-            after += 1
-        wide = pieces[after - 1][1] - begin
-        width = width or wide
-        if wide > width:
-            return at
-        at = after
-        if wide < width:
-            break
-    return at
+class _Run:
+    """Base64 characters without a break, in pieces, and where stretches of them may end.
+
+    ``ends`` are the characters up to the end of each piece. Everything is looked up by the number
+    of a piece, so that a long run of short lines is read once and not once for each line.
+    """
+
+    def __init__(self, text: str, pieces: list[Piece]):
+        self.pieces = pieces
+        self.packed = [text[start:end] for start, end, _ in pieces]
+        self.ends = list(accumulate(map(len, self.packed)))
+        self.line_ends: list[int] = []  # the piece after each line
+        for place, (_, _, line) in enumerate(pieces, 1):
+            self.line_ends[line:] = [place]
+        starts = [0, *self.line_ends]
+        self.widths = [pieces[end - 1][1] - pieces[start][0] for start, end in pairwise(starts)]
+        self.even_ends = list(range(1, len(self.widths) + 1))  # the line after those as wide
+        for line in range(len(self.widths) - 2, -1, -1):
+            if self.widths[line] == self.widths[line + 1]:
+                self.even_ends[line] = self.even_ends[line + 1]
+
+    def wrapped(self, first: int) -> int:
+        """The piece after those that may be one text wrapped in lines from piece ``first`` on:
+        lines of the same width, and a last one that is no wider."""
+        start, _, line = self.pieces[first]
+        width = self.pieces[self.line_ends[line] - 1][1] - start
+        last = line + 1
+        if last < len(self.widths) and self.widths[last] == width:
+            last = self.even_ends[last]
+        if last < len(self.widths) and self.widths[last] < width:
+            last += 1
+        return self.line_ends[last - 1]
+
+    def blocks(self, first: int) -> Iterator[bytes]:
+        """The bytes from piece ``first`` on, a few lines at a time."""
+        rest, count = "", 16
+        while first < len(self.packed):
+            rest += "".join(self.packed[first:first + count])
+            first, count = first + count, min(2 * count, 1 << 12)
+            whole = len(rest) if first >= len(self.packed) else len(rest) // 4 * 4
+            yield _unpacked(rest[:whole])
+            rest = rest[whole:]
+
+    def stretch(self, first: int) -> tuple[int, str, bool] | None:
+        """The piece after those from ``first`` on that are base64 of one text, as many as can be,
+        the text, and whether it was compressed; null if there is none. Only compressed data,
+        which tells where it ends, may go on after lines of the same width."""
+        before = self.ends[first] - len(self.packed[first])
+        # Compressed data begins with the byte 1f or 78, which is one of these in base64.
+        if self.packed[first][0] in "He" \
+                and _unpacked("".join(self.packed[first:first + 4])[:4])[:1] in (b"\x1f", b"\x78"):
+            inflated = _inflate(self.blocks(first))
+            if inflated is not None:
+                return bisect_left(self.ends, before - (-inflated[1] * 4 // 3)) + 1, \
+                    inflated[0], True
+        last, wrapped = first + 1, self.wrapped(first)
+        if self.ends[wrapped - 1] - before < LEAST_PACKED:
+            return None
+        data = _unpacked(self.packed[first][:len(self.packed[first]) // 4 * 4])
+        while (good := _text_bytes(data)) == len(data) and last < wrapped:
+            last = min(2 * last - first, wrapped)
+            packed = "".join(self.packed[first:last])
+            data = _unpacked(packed[:len(packed) // 4 * 4])
+        if good < len(data):
+            last = min(last, bisect_right(self.ends, before + good * 4 // 3 + 1))
+        while last > first and self.ends[last - 1] - before >= LEAST_PACKED:
+            if (self.ends[last - 1] - before) % 4 != 1:
+                text = _text(_unpacked("".join(self.packed[first:last])))
+                if text is not None:
+                    return last, text, False
+            last -= 1
+        return None
 
 
 def _by_line(packed: list[str], pieces: list[Piece], text: str) -> Iterator[Part]:
@@ -258,16 +297,15 @@ def _packed_parts(run: re.Match, cuts: list[int]) -> Iterator[Part]:
         start, end = line.span()
         edges = [start, *cuts[bisect_right(cuts, start):bisect_left(cuts, end)], end]
         pieces += [(a, b, number) for a, b in pairwise(edges)]
-    packed = [run.string[a:b] for a, b, _ in pieces]
-    first = 0
+    found, first = _Run(run.string, pieces), 0
     while first < len(pieces):
-        found = _stretch(packed[first:], _wrapped(pieces, first) - first)
-        if found is None:
+        stretch = found.stretch(first)
+        if stretch is None:
             first += 1
             continue
-        last, (_, text, inflated) = first + found[0], found
+        last, text, inflated = stretch
         parts = [(pieces[first][0], pieces[last - 1][1], text)] if inflated \
-            else list(_by_line(packed[first:last], pieces[first:last], text))
+            else list(_by_line(found.packed[first:last], pieces[first:last], text))
         if last == len(pieces):  # the padding belongs to the last part
             parts[-1] = (parts[-1][0], run.end(), parts[-1][2])
         yield from parts

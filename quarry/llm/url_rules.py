@@ -43,7 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
     ``rules`` has ``host``, ``path`` (with its first slash) and ``verdict``. A rule fits its
     host and all subdomains where the URL's path starts with the rule's. The longest fitting
-    rule wins; among rules with the same host and path, the first verdict by name. Without one,
+    rule wins, of equally long ones that with the longer host; among rules with the same host and
+    path, the first verdict by name. Without one,
     ``rule`` is null and the verdict is ``default``. The filter takes at most ``blocks`` rows of
     16 bytes, so it can be sent to every executor however long the list is; a longer list only
     lets more false positives through to the exact join.
@@ -75,8 +76,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     possible = entries.join(F.broadcast(bloom), hit, "left_semi")
     fitting = possible.join(listed, (F.col("parent") == F.col("rule_host"))
                             & (F.col("start") == F.col("rule_path")))
-    longest = fitting.groupBy("host", "path").agg(
-        F.max_by(F.struct("rule", "rule_verdict"), F.length("rule")).alias("best"))
+    longest = fitting.groupBy("host", "path").agg(F.max_by(
+        F.struct("rule", "rule_verdict"), F.struct(F.length("rule"), F.length("parent"))).alias("best")) \
+        .select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict"))
     return pages.join(longest, ["host", "path"], "left").select(
-        *[c for c in pages.columns], F.col("best.rule").alias("rule"),
-        F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"))
+        *pages.columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
