@@ -9,18 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates, jobs, near_duplicates
 from quarry.session import work_dir
 from quarry.sources.tables import read_table_files
 
-#: Share of the words that the mix keeps.
-MIX_SHARE = 0.8
-
 
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely than not fit for training; null texts are judged as empty."""
-    return jobs.grade_documents(docs, sf_dir).where("graded.tail >= 0.5").drop("graded")
+    return docs.where(jobs.document_grade(docs, sf_dir)["tail"] >= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,15 +27,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicate_groups(docs, jobs.SHINGLE_WORDS, jobs.NEAR_BITS)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id, or one
+    without only if no other is there. Rows equal in doc_id and text count as one document."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"),
+                   F.sha2("text", 256).alias("digest"))
+    groups = near_duplicates.near_duplicate_groups(
+        docs.select(row.alias("row"), "text"), jobs.SHINGLE_WORDS, jobs.NEAR_BITS, key="row")
+    others = groups.where("row <> component_id").select(F.col("row").alias("other"))
+    return docs.join(others, row == F.col("other"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that bring domains, languages and sources to their weights, each at most once."""
-    return jobs.mix_sources(docs, share=MIX_SHARE, epochs=1).drop("epoch")
+    return jobs.mix_sources(docs, share=None, epochs=1).drop("epoch")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
