@@ -81,6 +81,7 @@ def with_next_row(docs: DataFrame, key: str, columns: list[str], buckets: int) -
     rows = docs.withColumn("_rank", rank).withColumn("_at", rank.cast("double"))
     shares = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(rows.approxQuantile("_at", shares, 0.25 / buckets))) if shares else []
+    cuts = cuts or [0.0]  # an empty table, or a single range
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at",
                         outputCol="_range")
     rows = ranges.transform(rows)
