@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import inventory as plan
+from quarry.plans.blob_history import version_history
 from quarry.sources.tables import read_table_files
 
 
@@ -58,3 +59,8 @@ def latest_inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 def inventory_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blobs and bytes per account for every run."""
     return plan.growth_daily(_inventory(spark, tables_dir))
+
+
+def blob_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every blob with the days it was valid."""
+    return version_history(_inventory(spark, tables_dir))

@@ -82,3 +82,8 @@ def area_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line count, amount and first order time per order id."""
     return plan.order_amounts(_orders(spark, tables_dir))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each item, the five others most often bought in the same order."""
+    return plan.bought_together(_orders(spark, tables_dir), k=5)

@@ -8,8 +8,9 @@ from quarry.operators.aggregate import (
     row_count,
     sum_product,
 )
-from quarry.operators.combine import replicate, union_all
+from quarry.operators.combine import inner_join, replicate, union_all
 from quarry.operators.dedup import distinct_records
+from quarry.operators.pairs import shared_baskets
 from quarry.operators.ranking import (
     limit_rows,
     rank_filter,
@@ -27,6 +28,7 @@ __all__ = [
     "distinct_records",
     "group_mean",
     "group_sum_product",
+    "inner_join",
     "limit_rows",
     "mean_of",
     "merge_totals",
@@ -34,6 +36,7 @@ __all__ = [
     "replicate",
     "row_count",
     "sessionize",
+    "shared_baskets",
     "sort_rows",
     "sum_product",
     "top_k_per_group",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,3 +28,16 @@ def replicate(df: DataFrame, n: int) -> DataFrame:
     copy = "_replicate_copy"
     return (df.withColumn(copy, F.explode(F.sequence(F.lit(1), F.lit(int(n)))))
             .drop(copy))
+
+
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of two tables that agree in ``keys``, each key kept once, then the other columns of
+    ``left`` and of ``right``.
+
+    Null keys match nothing, and repeated keys give every combination. Another column that both
+    tables have is refused, as its name would stand for two.
+    """
+    clash = sorted(set(left.columns) & set(right.columns) - set(keys))
+    if clash:
+        raise ValueError(f"both tables have columns {clash}")
+    return left.join(right, list(keys))

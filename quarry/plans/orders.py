@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import AMOUNT, as_text, line_amount, round_half_even
 from quarry.operators.aggregate import group_sum_product, merge_totals, sum_product
 from quarry.operators.combine import replicate
+from quarry.operators.pairs import shared_baskets
 from quarry.operators.ranking import top_k_per_group
 
 
@@ -111,6 +112,29 @@ def order_amounts(orders: DataFrame) -> DataFrame:
                  F.min("ordered_at").alias("first_ordered_at")))
 
 
+def bought_together(orders: DataFrame, k: int = 5) -> DataFrame:
+    """For each item, the ``k`` others that most orders hold beside it, ties by item id.
+
+    An order holds an item if it has a line of it that is no refund (quantity above 0 or unknown).
+    Repeated lines and quantities make no difference. ``item_orders`` are all orders that hold the
+    item.
+    """
+    held = orders.where(F.col("quantity").isNull() | (F.col("quantity") > 0)).select("id", "item_id")
+    pairs = shared_baskets(held, "id", "item_id")
+    both_ways = F.explode(F.array(*[
+        F.struct(F.col(one).alias("item_id"), F.col(two).alias("other_item_id"))
+        for one, two in (("item", "other"), ("other", "item"))])).alias("pair")
+    ranked = top_k_per_group(
+        pairs.select(both_ways, F.col("together").alias("orders_together"))
+        .select("pair.*", "orders_together"), "item_id",
+        [F.desc("orders_together"), F.asc("other_item_id")], k, rank_alias="item_rank")
+    totals = held.distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("item_orders"))
+    return ranked.join(totals, "item_id").select(
+        "item_id", "other_item_id", "orders_together", "item_orders",
+        F.col("item_rank").cast("bigint").alias("item_rank"))
+
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the raw table
 # ``order_lines``; the tests compare each report with its statement.
 
@@ -184,3 +208,14 @@ ORDER_DAY_TOTALS_SQL = f"""
 SELECT CAST(timezone('UTC', ordered_at) AS DATE) AS order_day, area_id, count(*) AS n_lines,
        coalesce(sum({_AMOUNT}), 0)::DECIMAL(38,2) AS total_amount
 FROM order_lines WHERE area_id IS NOT NULL GROUP BY 1, 2"""
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT id, item_id FROM order_lines WHERE quantity > 0 OR quantity IS NULL),
+totals AS (SELECT item_id, count(*) AS item_orders FROM held GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS orders_together
+          FROM held a JOIN held b ON a.id = b.id AND a.item_id <> b.item_id GROUP BY 1, 2)
+SELECT item_id, other_item_id, orders_together, item_orders,
+       row_number() OVER (PARTITION BY item_id ORDER BY orders_together DESC, other_item_id)
+         AS item_rank
+FROM pairs JOIN totals USING (item_id) QUALIFY item_rank <= 5"""

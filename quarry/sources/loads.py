@@ -19,9 +19,12 @@ Two ways to keep loads replay-safe:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import csv
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,23 +52,40 @@ def _with_corrupt_column(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file, compressed or not; none if it is empty. Reads
+    that line only, without a Spark job."""
+    jvm, fs = spark.sparkContext._jvm, HadoopFileSystem(spark, file)
+    path = fs.path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+        spark.sparkContext._jsc.hadoopConfiguration()).getCodec(path)
+    stream = fs.fs.open(path)
+    try:
+        content = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line]), ())) if line else ()
+
+
 def read_landed_csv(spark: SparkSession, files: Sequence[str], schema: T.StructType,
-                    multi_line: bool) -> DataFrame:
+                    multi_line: bool,
+                    headers: Mapping[str, tuple[str, ...]] | None = None) -> DataFrame:
     """The records of landed CSV files, with the corrupt-record column and the source file.
 
-    There is one read per distinct header. A file whose header does not name exactly the
+    There is one read per distinct header; ``headers`` has those already read. A file whose header does not name exactly the
     columns of ``schema`` raises; a file without any content has no records.
     """
-    def header(file: str) -> tuple[str, ...]:
-        return tuple(spark.read.options(**COMMON_OPTIONS).csv(file).columns)
-
     by_header: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(PARALLEL) as pool:
-        for file, names in zip(files, pool.map(header, files), strict=True):
-            if names and sorted(names) != sorted(schema.names):
-                raise ValueError(f"{file} has columns {names}, not {schema.names}")
-            if names:
-                by_header.setdefault(names, []).append(file)
+    if headers is None:
+        with ThreadPoolExecutor(PARALLEL) as pool:
+            headers = dict(zip(files, pool.map(partial(csv_header, spark), files), strict=True))
+    for file in files:
+        names = headers[file]
+        if names and sorted(names) != sorted(schema.names):
+            raise ValueError(f"{file} has columns {names}, not {schema.names}")
+        if names:
+            by_header.setdefault(names, []).append(file)
     options = {**COMMON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "enforceSchema": "false", "multiLine": str(multi_line).lower()}
     full = _with_corrupt_column(schema)
@@ -85,14 +105,15 @@ def _json_options() -> dict[str, str]:
 
 
 def _split_valid(parsed: DataFrame, columns: Sequence[str],
-                 required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Valid rows (declared columns) and quarantined rows (file, raw text)."""
+                 required: Sequence[str] = (),
+                 keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Valid rows (declared columns) and quarantined rows (file, raw text), both with ``keep``."""
     ok: Column = F.col(CORRUPT).isNull()
     for c in required:
         ok = ok & F.col(c).isNotNull()
     raw = F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(c) for c in columns])))
-    valid = parsed.where(ok).select(*columns)
-    rejected = parsed.where(~ok).select(SOURCE_FILE, raw.alias(RAW_RECORD))
+    valid = parsed.where(ok).select(*columns, *keep)
+    rejected = parsed.where(~ok).select(SOURCE_FILE, raw.alias(RAW_RECORD), *keep)
     return valid, rejected
 
 
@@ -101,6 +122,16 @@ def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def _empty_partitions(rows: DataFrame, path: str, days: Sequence[str]) -> None:
+    """Leave batches without rows nothing of what an earlier load gave them. A table without any
+    partition gets one empty one, so that it can be read."""
+    fs = HadoopFileSystem(rows.sparkSession, path)
+    there = {p.rsplit("batch_date=", 1)[-1] for p in fs.list(path) if "batch_date=" in p}
+    for day in [d for d in days if d in there] or ([] if there else days[:1]):
+        rows.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite") \
+            .parquet(f"{path}/batch_date={day}")
+
+
 def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
                        quarantine_dir: str, batch_dates: Sequence[str] | None = None) -> DataFrame:
     """Load landed order-line CSV batches into the orders table, partitioned by batch day.
@@ -114,23 +145,39 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
         names = [path.rsplit("/", 1)[-1] for path in fs.list(root)]
         batch_dates = [n.partition("=")[2] for n in names if n.startswith("batch_date=")]
 
-    def load(day: str) -> Exception | None:
+    days: dict[str, list[str]] = {}
+    errors: dict[str, Exception] = {}
+    for day in batch_dates:
         try:
             files = [f for f in fs.list(f"{root}/batch_date={day}")
                      if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
-            # Order lines have no text columns, so no record spans lines and files can be split.
-            valid, rejected = _split_valid(
-                read_landed_csv(spark, files, schemas.ORDER_LINE_FILE, multi_line=False),
-                schemas.ORDER_LINE_FILE.names)
-            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_date={day}")
-            valid.write.mode("overwrite").parquet(f"{table_dir}/batch_date={day}")
+            days[day] = files
         except Exception as error:
-            return error
-        return None
-
+            errors[day] = error
     with ThreadPoolExecutor(PARALLEL) as pool:
-        errors = {day: e for day, e in zip(batch_dates, pool.map(load, batch_dates), strict=True)
-                  if e is not None}
+        headers = dict(zip([f for files in days.values() for f in files], pool.map(
+            partial(csv_header, spark), [f for files in days.values() for f in files]), strict=True))
+    for day, files in list(days.items()):
+        wrong = [f for f in files if headers[f]
+                 and sorted(headers[f]) != sorted(schemas.ORDER_LINE_FILE.names)]
+        if wrong:
+            errors[day] = ValueError(f"{wrong[0]} has columns {headers[wrong[0]]}")
+            del days[day]
+
+    # All batches are parsed in one go, by header. Order lines have no text columns, so no record
+    # spans lines and files can be split.
+    parsed = read_landed_csv(spark, [f for files in days.values() for f in files],
+                             schemas.ORDER_LINE_FILE, multi_line=False, headers=headers) \
+        .withColumn("batch_date", F.regexp_extract(SOURCE_FILE, r".*/batch_date=([^/]+)/", 1)
+                    .cast("date")).persist(StorageLevel.DISK_ONLY)
+    try:
+        valid, rejected = _split_valid(parsed, schemas.ORDER_LINE_FILE.names, keep=["batch_date"])
+        for rows, folder in ((rejected, quarantine_dir), (valid, table_dir)):
+            _write_partitions(rows, folder, ["batch_date"])
+            filled = {str(row[0]) for row in rows.select("batch_date").distinct().collect()}
+            _empty_partitions(rows.drop("batch_date"), folder, sorted(set(days) - filled))
+    finally:
+        parsed.unpersist()
     if errors:
         raise ValueError(f"batches not loaded: {errors}") from next(iter(errors.values()))
     stored = T.StructType([*schemas.ORDER_LINE_FILE, T.StructField("batch_date", T.DateType())])
@@ -151,14 +198,19 @@ def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence
     still rewrites only its own partitions.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = _split_valid(parse(batch), columns, required)
+        # Parsed once for both writes.
+        parsed = parse(batch).persist(StorageLevel.DISK_ONLY)
+        valid, rejected = _split_valid(parsed, columns, required)
         tag = F.lit(batch_id).cast("bigint").alias(LOAD_BATCH)
-        _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
-        if day_of is None:
-            _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
-        else:
-            _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
-                              [EVENT_DAY, LOAD_BATCH])
+        try:
+            _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
+            if day_of is None:
+                _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
+            else:
+                _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
+                                  [EVENT_DAY, LOAD_BATCH])
+        finally:
+            parsed.unpersist()
 
     query = (stream.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint_dir)
