@@ -2,9 +2,9 @@
 
 The vocabulary of a large corpus is mostly text that no report ever shows, so text moves last.
 Every task counts the terms of its own documents and stores them once, as columns. The shuffle
-then reads and moves 64-bit digests with their counts only. For digests that pass the frequency
-bound, the least and the greatest stored term tell whether two terms share the digest; such terms
-are counted again by their text. Terms that the report names get their text back at the end.
+then reads and moves a 64-bit digest of each term with its counts. The least and the greatest value
+of a second digest tell whether two terms share the first; such terms are counted again by their
+text. Terms that the report names get their text back at the end.
 """
 
 from __future__ import annotations
@@ -156,32 +156,29 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
                      .join(sources, ["lang", "source"]).select("lang", "place", "text")
                      .mapInArrow(count_terms, COUNTED)
                      .withColumn("term", F.col("term").cast("string"))
-                     .withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)),
+                     .withColumns({"digest": F.shiftright(F.xxhash64("term"), 64 - digest_bits),
+                                   "second": F.xxhash64(F.lit("second digest"), "term")}),
                      "counted")
 
-    def frequent(rows: DataFrame, *term: str) -> DataFrame:
-        return rows.groupBy(*term).agg(F.sum("documents").alias("documents")) \
+    def frequent(rows: DataFrame, term: Column) -> DataFrame:
+        """Kept terms, one row each, with the places of the sources that use them."""
+        return rows.select("lang", "digest", term.alias("term"), "second", "documents", "places",
+                           "counts").repartition("lang", "digest") \
+            .select("*", F.posexplode(F.arrays_zip("places", "counts")).alias("at", "use")) \
+            .groupBy("lang", "digest", "term", F.col("use.places").alias("place")).agg(
+                F.sum("use.counts").alias("n"), F.min("second").alias("least"),
+                F.max("second").alias("most"),
+                F.sum(F.when(F.col("at") == 0, F.col("documents"))).alias("documents")) \
+            .groupBy("lang", "digest", "term").agg(
+                F.sum("n").alias("in_language"), F.sum("documents").alias("documents"),
+                (F.min("least") < F.max("most")).alias("shared"),
+                F.collect_list(F.struct("place", "n")).alias("uses")) \
             .where(F.col("documents") >= least_documents).drop("documents")
 
-    digests = stored(frequent(counted, "lang", "digest"), "digests")
-    names = stored(counted.select("digest", "term")
-                   .join(digests.select("digest").distinct(), "digest", "left_semi")
-                   .groupBy("digest").agg(F.min("term").alias("name"), F.max("term").alias("last")),
-                   "names")
-    shared = stored(names.where("name <> last").select("digest"), "shared")
-    by_digest = counted.join(digests.join(shared, "digest", "left_anti"), ["lang", "digest"],
-                             "left_semi").withColumn("term", F.lit(None).cast("string"))
-    by_text = counted.join(shared, "digest", "left_semi")
-    by_text = by_text.join(frequent(by_text, "lang", "term"), ["lang", "term"], "left_semi")
-    uses = ["lang", "digest", "term", "places", "counts"]
-    kept = stored(by_digest.select(*uses).unionByName(by_text.select(*uses))
-                  .repartition("lang", "digest")
-                  .select("lang", "digest", "term", F.explode(F.arrays_zip("places", "counts")))
-                  .groupBy("lang", "digest", "term", F.col("col.places").alias("place"))
-                  .agg(F.sum("col.counts").alias("n"))
-                  .groupBy("lang", "digest", "term")
-                  .agg(F.sum("n").alias("in_language"),
-                       F.collect_list(F.struct("place", "n")).alias("uses")), "kept")
+    by_digest = stored(frequent(counted, F.lit(None).cast("string")), "by-digest")
+    shared = stored(by_digest.where("shared").select("lang", "digest"), "shared")
+    by_text = frequent(counted.join(shared, ["lang", "digest"], "left_semi"), F.col("term"))
+    kept = stored(by_digest.where("not shared").unionByName(by_text).drop("shared"), "kept")
 
     # One row per source and per language, whatever the size of the texts.
     sizes = kept.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.place") \
@@ -194,12 +191,16 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     best_first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     own = scaled(F.col("use.n"), F.col("total"), F.col("terms"), whole_quotient)
     usual = scaled(F.col("in_language"), F.col("lang_total"), F.col("terms"), whole_quotient)
-    leading = kept.select("lang", "digest", "term", "in_language", F.explode("uses").alias("use")) \
-        .withColumn("place", F.col("use.place")).join(sources, ["lang", "place"]) \
-        .select("lang", "source", "digest", "term", (own - usual).alias("value")).where("value > 0") \
-        .withColumn("at", F.rank().over(
-            Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(F.col("at") <= top)
-    by_term = leading.join(names, "digest").select(
+    leading = stored(kept.select("lang", "digest", "term", "in_language", F.explode("uses").alias("use"))
+                     .withColumn("place", F.col("use.place")).join(sources, ["lang", "place"])
+                     .select("lang", "source", "digest", "term", (own - usual).alias("value"))
+                     .where("value > 0").withColumn("at", F.rank().over(
+                         Window.partitionBy("lang", "source").orderBy(F.desc("value"))))
+                     .where(F.col("at") <= top), "leading")
+    names = counted.select("lang", "digest", F.col("term").alias("name")) \
+        .join(leading.where("term is null").select("lang", "digest").distinct(), ["lang", "digest"],
+              "left_semi").distinct()
+    by_term = leading.join(names, ["lang", "digest"], "left").select(
         "lang", "source", F.lit("term").alias("part"), F.coalesce("term", "name").alias("item"), "value") \
         .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
 
