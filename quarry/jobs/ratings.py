@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.combine import inner_join as join_by_key
 from quarry.plans import ratings as plan
 from quarry.sources.tables import read_table_files
 
@@ -53,8 +54,10 @@ def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country means joined to pair means."""
-    return plan.joined_means(_ratings(spark, tables_dir))
+    """Country means joined to pair means by country. ``plans.ratings.joined_means`` gives the same
+    from one scan; a join also takes means that come from elsewhere."""
+    ratings = _ratings(spark, tables_dir)
+    return join_by_key(plan.country_means(ratings), plan.pair_means(ratings), ["country"])
 
 
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
