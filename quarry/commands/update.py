@@ -22,6 +22,7 @@ from quarry.commands.common import base_parser, run
 from quarry.plans import incremental
 from quarry.sources import loads
 from quarry.sources.publish import publish
+from quarry.streaming.active_callers import callers_by_last_day, run_caller_summaries_stream
 from quarry.streaming.area_totals import run_area_totals_stream
 from quarry.streaming.country_report import run_country_report_stream
 from quarry.streaming.hourly_counts import run_hourly_counts_stream
@@ -72,6 +73,12 @@ def hourly_counts(spark: SparkSession, source: str, output: str, state: str) ->
     publish(run_hourly_counts_stream(logs, state), output, fmt="parquet")
 
 
+def active_callers(spark: SparkSession, source: str, output: str, state: str) -> None:
+    """Distinct callers per account in the 1, 7 and 28 days up to each day, with new Parquet files."""
+    logs = _new_files(spark, source, schemas.BLOB_LOGS)
+    publish(callers_by_last_day(run_caller_summaries_stream(logs, state)), output, fmt="parquet")
+
+
 def area_batches(spark: SparkSession, source: str, output: str, state: str) -> None:
     """Totals per area; each batch_date in the input replaces what that batch gave before."""
     publish(incremental.merge_order_batches(spark.read.parquet(source), state), output,
@@ -93,8 +100,8 @@ def rating_days(spark: SparkSession, source: str, output: str, state: str) -> No
 
 JOBS: dict[str, Callable[[SparkSession, str, str, str], None]] = {
     job.__name__: job for job in (order_load, rating_load, log_load, area_totals, country_report,
-                                  log_export, hourly_counts, area_batches, order_day_batches,
-                                  rating_days)}
+                                  log_export, hourly_counts, active_callers, area_batches,
+                                  order_day_batches, rating_days)}
 
 
 def parser() -> argparse.ArgumentParser:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import blob_access
 from quarry.plans import inventory as plan
 from quarry.plans.blob_history import version_history
 from quarry.sources.tables import read_table_files
@@ -64,3 +65,16 @@ def inventory_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blob_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every blob with the days it was valid."""
     return version_history(_inventory(spark, tables_dir))
+
+
+def container_exposure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public access setting of each container beside what anonymous callers did there."""
+    containers = read_table_files(spark, tables_dir, "blob_containers")
+    logs = read_table_files(spark, tables_dir, "storage_blob_logs")
+    return blob_access.container_exposure(containers, logs)
+
+
+def blob_version_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who read which version of a file."""
+    logs = read_table_files(spark, tables_dir, "storage_blob_logs")
+    return blob_access.version_readers(logs, _inventory(spark, tables_dir))

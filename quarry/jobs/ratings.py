@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.combine import inner_join as join_by_key
+from quarry.plans import clean_ratings
 from quarry.plans import ratings as plan
 from quarry.sources.tables import read_table_files
 
@@ -83,3 +84,8 @@ def country_distinct_sites_approx(spark: SparkSession, tables_dir: str) -> DataF
 def country_rating_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings count and mean per country and day."""
     return plan.country_daily_trend(_ratings(spark, tables_dir))
+
+
+def ratings_curate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable ratings without repeats, with one spelling per country and category."""
+    return clean_ratings.clean(_ratings(spark, tables_dir))
