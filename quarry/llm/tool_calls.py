@@ -7,7 +7,10 @@ in an order in which every call follows the one that it builds on.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from operator import ge, gt, le, lt
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,15 +18,79 @@ from pyspark.sql import functions as F
 
 from quarry.session import work_dir
 
-#: A tool's parameters: name to (JSON type, whether it is required).
-Schema = Mapping[str, tuple[str, bool]]
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list,
-         "object": dict}
+#: A JSON Schema of a tool's arguments. Checked are type, enum, const, properties, required,
+#: additionalProperties, items, and the bounds below; other keywords are passed over.
+Schema = Mapping[str, Any]
+TYPES = {"string": str, "number": (int, float), "array": list, "object": dict, "null": type(None)}
+#: What each bound measures, and how a value breaks it.
+BOUNDS = {
+    "minimum": ("number", lt), "maximum": ("number", gt),
+    "exclusiveMinimum": ("number", le), "exclusiveMaximum": ("number", ge),
+    "minLength": ("string", lt), "maxLength": ("string", gt),
+    "minItems": ("array", lt), "maxItems": ("array", gt)}
+#: Kinds of problems; a call is reported with the first kind that it has.
+PROBLEMS = ["missing", "unknown", "wrong type", "not a listed value", "out of bounds"]
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spaces, and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces, and characters as they are; only halves of characters, which
+    UTF-8 cannot hold, stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return HALF_CHARACTER.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def parsed(arguments: str | None) -> object:
+    """The value of a JSON text; a ValueError if it is none, or too deeply nested to be read."""
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    try:
+        return json.loads(arguments or "", parse_constant=refuse)
+    except RecursionError as error:
+        raise ValueError("too deeply nested") from error
+
+
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool) or kind == "boolean":
+        return isinstance(value, bool) and kind == "boolean"
+    if kind == "integer":
+        return isinstance(value, int) or isinstance(value, float) and value.is_integer()
+    return isinstance(value, TYPES[kind])
+
+
+def _same(one: object, other: object) -> bool:
+    numbers = _is(one, "number") and _is(other, "number")
+    return one == other if numbers else canonical(one) == canonical(other)
+
+
+def problems(value: object, schema: Schema, place: str = "") -> Iterator[tuple[str, str]]:
+    """Each kind of problem of a value with the place where it is, such as ``filter.tags[2]``."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        yield "wrong type", place
+        return
+    options = [*schema.get("enum", []), *([schema["const"]] if "const" in schema else [])]
+    if options and not any(_same(value, option) for option in options):
+        yield "not a listed value", place
+    for bound, (kind, breaks) in BOUNDS.items():
+        if bound in schema and _is(value, kind) \
+                and breaks(value if kind == "number" else len(value), schema[bound]):
+            yield "out of bounds", place
+    if isinstance(value, list) and "items" in schema:
+        for number, item in enumerate(value):
+            yield from problems(item, schema["items"], f"{place}[{number}]")
+    if isinstance(value, dict):
+        inside = f"{place}." if place else ""
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        yield from (("missing", inside + name) for name in schema.get("required", [])
+                    if name not in value)
+        for name, item in value.items():
+            if name not in known and others is False:
+                yield "unknown", inside + name
+            elif isinstance(part := known.get(name, others), Mapping):
+                yield from problems(item, part, inside + name)
 
 
 def fault(name: str | None, arguments: str | None, tools: Mapping[str, Schema]) -> str | None:
@@ -31,21 +98,17 @@ def fault(name: str | None, arguments: str | None, tools: Mapping[str, Schema])
     if name not in tools:
         return "unknown tool"
     try:
-        given = json.loads(arguments or "")
+        given = parsed(arguments)
     except ValueError:
         return "arguments are not JSON"
     if not isinstance(given, dict):
         return "arguments are not an object"
-    schema = tools[name]
-    missing = sorted(p for p, (_, required) in schema.items() if required and p not in given)
-    unknown = sorted(set(given) - set(schema))
-    wrong = sorted(p for p in set(given) & set(schema)
-                   if not isinstance(given[p], TYPES[schema[p][0]])
-                   or isinstance(given[p], bool) and schema[p][0] != "boolean")
-    for problem, found in (("missing", missing), ("unknown", unknown), ("wrong type", wrong)):
-        if found:
-            return f"{problem}: {', '.join(found)}"
-    return None
+    found = set(problems(given, tools[name]))
+    if not found:
+        return None
+    first = min((kind for kind, _ in found), key=PROBLEMS.index)
+    places = ", ".join(sorted(place for kind, place in found if kind == first))
+    return HALF_CHARACTER.sub("?", f"{first}: {places}")
 
 
 def call_order(calls: DataFrame) -> DataFrame:
@@ -116,7 +179,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
         for call, name, given in zip(ids, names, arguments, strict=True):
             problem = fault(name, given, tools)
             try:
-                given = json.loads(given or "")
+                given = parsed(given)
             except ValueError:
                 pass
             rows.append((problem, canonical({"role": "assistant", "tool_call": {
