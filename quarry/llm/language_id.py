@@ -170,14 +170,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     windows = [F.substring("text", F.pmod(F.xxhash64("key", F.lit(i)), F.greatest(
         size - WINDOW, F.lit(0)) + 1).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS)]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "windows"))
-    # About twice as many documents as wanted are compared, however many there are.
-    counts = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count()
+    # About twice as many documents as wanted are compared, however many there are. The counts are
+    # broadcast, or all documents of a language would go to one task; the sample bounds their number.
+    counts = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count() \
+        .orderBy(F.desc("count"), "lang").limit(sample)
     drawn = F.col("order") / 2.0 ** 64 + 0.5 <= 2 * per_language / F.col("count")
     rows = docs.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()) \
         .select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).cast("binary")
                 .alias("text")) \
         .select("lang", F.xxhash64("key").alias("order"), F.array(*windows).alias("windows")) \
-        .join(counts, "lang").where(drawn) \
+        .join(F.broadcast(counts), "lang").where(drawn) \
         .withColumn("place", place).where(F.col("place") <= per_language) \
         .orderBy("place", "lang").limit(sample).select("lang", "windows")
 
