@@ -104,7 +104,9 @@ def similar_fingerprints(prints: DataFrame, max_bits: int, crowd: int = 2000) ->
     near = (F.col("own_key") == F.col("key")) & (a < b) \
         & (F.bit_count(a.bitwiseXOR(b)) <= max_bits) \
         & _chains_hold(a, b, ring, F.shiftright("own_key", 58))
-    links = left.join(right, near).select("a", "b")
+    # Both sides hold many more rows than the files they come from, whose size Spark plans by: it
+    # would send one of them whole to every executor, through the driver's memory.
+    links = left.join(right.hint("merge"), near).select("a", "b")
     return links if many is None else links.union(links_by_midpoints(many, max_bits))
 
 
