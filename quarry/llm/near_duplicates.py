@@ -70,7 +70,8 @@ def links_by_midpoints(prints: DataFrame, max_bits: int) -> DataFrame:
         .select("bits", "flip", F.col("bits").bitwiseXOR(F.col("flip")).alias("midpoint"))
     least = around.where(F.bit_count("flip") <= max_bits // 2) \
         .groupBy("midpoint").agg(F.min("bits").alias("least"))
-    return around.join(least, "midpoint").where("bits <> least") \
+    # Neither side is as small as the stored fingerprints let Spark expect.
+    return around.join(least.hint("merge"), "midpoint").where("bits <> least") \
         .select(F.least("bits", "least").alias("a"), F.greatest("bits", "least").alias("b")) \
         .distinct()
 
