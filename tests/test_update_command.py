@@ -18,6 +18,7 @@ INPUTS = {
     "country_report": ("tourism_ratings", "parquet", "rated_at"),
     "log_export": ("storage_blob_logs", "parquet", "time_generated"),
     "hourly_counts": ("storage_blob_logs", "parquet", "time_generated"),
+    "active_callers": ("storage_blob_logs", "parquet", "time_generated"),
     "area_batches": ("order_lines", "parquet", "batch_date"),
     "order_day_batches": ("order_lines", "parquet", "batch_date"),
     "rating_days": ("tourism_ratings", "parquet", "rated_at"),
