@@ -13,11 +13,14 @@ only; the library encodes what lies between them.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,9 +32,8 @@ MARK = "▁"  # stands for a space inside the model
 CHUNK = 1 << 16
 #: Between these two characters no piece crosses: the end of a word and the space after it.
 WORD_END = re.compile(f"(?<=[^{MARK}])(?={MARK})")
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words that one Python worker remembers: the frequent ones come early and stay.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: A token as (start, end), relative to a chunk; a matrix as {token at start: {token at end}}.
 Token = tuple[int, int]
@@ -52,7 +54,7 @@ class Pieces:
             raise ValueError("pieces that reach over a word's end are not supported")
         self.known: dict[tuple[str, str], bool] = {}
         self.byte = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words = {MARK: np.array(self.ids([MARK]), np.int32).tobytes()}
+        self.words = {"": array("i", self.ids([MARK])).tobytes()}
 
     def _merged(self, text: str) -> list[str]:
         """Tokens of a short text: the best-ranked neighbours merge first, then the leftmost."""
@@ -94,15 +96,36 @@ class Pieces:
                     break
         return start_of
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text that starts with a mark and ends where a word does, word by word."""
-        words, known = WORD.findall(text), self.words
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        found = self.library.encode([w[1:].replace(MARK, " ") for w in new], num_threads=1)
-        fresh = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(new, found, strict=True)}
-        if len(known) < REMEMBERED:
-            known.update((w, ids) for w, ids in fresh.items() if len(w) < 60)
-        return np.frombuffer(b"".join([known.get(w) or fresh[w] for w in words]), np.int32)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each whole text, as lists; a null text counts as empty.
+
+        The texts are cut into words, and each different word of them all is encoded once.
+        """
+        texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
+        # Of the spaces before a word only the first is a cut; the others belong to the word.
+        runs = pc.match_substring_regex(texts, "^ |  ")
+        words = pc.split_pattern(pc.replace_with_mask(
+            pc.replace_substring(texts, " ", MARK), runs,
+            pc.replace_substring_regex(texts.filter(runs), "([^ ]) ", rf"\1{MARK}")), MARK)
+        coded = words.values.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._word_ids(different)
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        spelled = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(
+            b"".join(ids), np.int32)).take(coded.indices)
+        found = pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+        return pc.if_else(pc.equal(texts, ""), pa.scalar([], found.type), found)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of different words, as 32-bit integers; a word comes without its first mark."""
+        ids = list(map(self.words.get, words))
+        new = [i for i, known in enumerate(ids) if known is None]
+        found = self.library.encode([words[i] for i in new], num_threads=1)
+        for i, numbers in zip(new, found, strict=True):
+            ids[i] = array("i", numbers).tobytes()
+        if len(self.words) < REMEMBERED:
+            self.words.update((words[i], ids[i]) for i in new if len(words[i]) < 60)
+        return ids
 
     def ids(self, tokens: list[str]) -> list[int]:
         """Token numbers; a character that the model lacks is spelled in bytes."""
@@ -221,7 +244,8 @@ def trace(pieces: Pieces, text: str, before: int, first: Token, last: Token) ->
     ends = _word_ends(text, first[1], last[0])
     if ends is None:
         return pieces.ids(back(first, last[1]))
-    return [*pieces.ids(back(first, ends[0])), *pieces.encode(text[ends[0]:ends[1]]).tolist(),
+    between = pieces.encode(pa.array([text[ends[0] + 1:ends[1]]]))  # the mark comes by itself
+    return [*pieces.ids(back(first, ends[0])), *between.flatten().to_numpy().tolist(),
             *pieces.ids(back((ends[1], ends[1]), last[1]))]
 
 
@@ -245,7 +269,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "pieces"
 
     @F.pandas_udf("array<int>")
     def at_once(texts: pd.Series) -> pd.Series:
-        return pd.Series([_pieces(content).encode(spaced(t or "")) for t in texts], dtype=object)
+        return _pieces(content).encode(pa.array(texts, pa.string())).to_pandas()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         margin = 2 * _pieces(content).longest
