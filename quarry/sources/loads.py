orders_daily_refresh: landed order batches are parsed once, not kept on disk

Symptom: Loading order batches took a large part of the CPU time of orders_daily_refresh, also where no record was rejected.
Evidence: The parsed lines were stored on disk, then read four times: for the quarantine, the table, and the days that each got rows for.
Fix: The table is written straight from the files, and that write notes the days filled and the files with rejected records. Only those files are parsed again, for the quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 624 s, shuffle 1.49 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.31 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 2794 -> 1817 s, shuffle 9.27 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 35.78 -> 20.14 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 646 s, shuffle 1.51 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,13 +104,19 @@ def _json_options() -> dict[str, str]:
             "timestampFormat": COMMON_OPTIONS["timestampFormat"]}
 
 
+def _is_valid(required: Sequence[str]) -> Column:
+    """Whether a record parsed and has all ``required`` columns."""
+    ok = F.col(CORRUPT).isNull()
+    for c in required:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
 def _split_valid(parsed: DataFrame, columns: Sequence[str],
                  required: Sequence[str] = (),
                  keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Valid rows (declared columns) and quarantined rows (file, raw text), both with ``keep``."""
-    ok: Column = F.col(CORRUPT).isNull()
-    for c in required:
-        ok = ok & F.col(c).isNotNull()
+    ok = _is_valid(required)
     raw = F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(c) for c in columns])))
     valid = parsed.where(ok).select(*columns, *keep)
     rejected = parsed.where(~ok).select(SOURCE_FILE, raw.alias(RAW_RECORD), *keep)
@@ -122,6 +128,29 @@ def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def _write_split(parsed: DataFrame, columns: Sequence[str], required: Sequence[str],
+                 table_dir: str, quarantine_dir: str, partition: str) -> tuple[set, set]:
+    """Write valid records to the table and rejected ones to the quarantine, by ``partition``, and
+    return the partitions filled in either.
+
+    Writing the table notes the files with rejected records. Only those are parsed again for the
+    quarantine, which costs less than keeping every parsed record on disk until then.
+    """
+    ok, noted = _is_valid(required), Observation()
+    valid, _ = _split_valid(parsed.observe(
+        noted, F.collect_set(F.when(ok, F.col(partition))).alias("valid"),
+        F.collect_set(F.when(~ok, F.struct(SOURCE_FILE, partition))).alias("rejected")),
+        columns, required, [partition])
+    _write_partitions(valid, table_dir, [partition])
+    HadoopFileSystem(parsed.sparkSession, quarantine_dir).mkdirs(quarantine_dir)
+    refused = noted.get["rejected"]
+    if refused:
+        again = parsed.where(F.col(SOURCE_FILE).isin(sorted({row[SOURCE_FILE] for row in refused})))
+        _, rejected = _split_valid(again, columns, required, [partition])
+        _write_partitions(rejected, quarantine_dir, [partition])
+    return set(noted.get["valid"]), {row[partition] for row in refused}
+
+
 def _empty_partitions(rows: DataFrame, path: str, days: Sequence[str]) -> None:
     """Leave batches without rows nothing of what an earlier load gave them. A table without any
     partition gets one empty one, so that it can be read."""
@@ -169,15 +198,12 @@ def load_order_batches(spark: SparkSession, landing_root: str, table_dir: str,
     parsed = read_landed_csv(spark, [f for files in days.values() for f in files],
                              schemas.ORDER_LINE_FILE, multi_line=False, headers=headers) \
         .withColumn("batch_date", F.regexp_extract(SOURCE_FILE, r".*/batch_date=([^/]+)/", 1)
-                    .cast("date")).persist(StorageLevel.DISK_ONLY)
-    try:
-        valid, rejected = _split_valid(parsed, schemas.ORDER_LINE_FILE.names, keep=["batch_date"])
-        for rows, folder in ((rejected, quarantine_dir), (valid, table_dir)):
-            _write_partitions(rows, folder, ["batch_date"])
-            filled = {str(row[0]) for row in rows.select("batch_date").distinct().collect()}
-            _empty_partitions(rows.drop("batch_date"), folder, sorted(set(days) - filled))
-    finally:
-        parsed.unpersist()
+                    .cast("date"))
+    columns = schemas.ORDER_LINE_FILE.names
+    written = _write_split(parsed, columns, [], table_dir, quarantine_dir, "batch_date")
+    for rows, folder, filled in zip(_split_valid(parsed, columns), (table_dir, quarantine_dir),
+                                    written, strict=True):
+        _empty_partitions(rows, folder, sorted(set(days) - {str(day) for day in filled}))
     if errors:
         raise ValueError(f"batches not loaded: {errors}") from next(iter(errors.values()))
     stored = T.StructType([*schemas.ORDER_LINE_FILE, T.StructField("batch_date", T.DateType())])

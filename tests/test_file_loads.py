@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quarry.sources import loads
 from quarry.sources.loads import load_order_batches, load_rating_files
 
 HEADER = "id,item_id,area_id,price,quantity,ordered_at\n"
@@ -32,6 +33,39 @@ def test_repaired_and_emptied_batches_leave_nothing_old(load):
     assert load("2026-03-03", "") == ([], 0)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The folders that parsed records are written to, in order."""
+    calls, write = [], loads._write_partitions
+
+    def noted(rows, path, partition_by):
+        calls.append(path.rsplit("/", 1)[-1])
+        write(rows, path, partition_by)
+    monkeypatch.setattr(loads, "_write_partitions", noted)
+    return calls
+
+
+def test_batches_are_parsed_again_only_for_rejected_records(load, written):
+    assert load("2026-03-01", HEADER + GOOD + BAD) == ([1], 1)
+    assert written == ["t", "q"]
+    written.clear()
+    assert load("2026-03-02", HEADER + GOOD) == ([1, 1], 1)
+    assert written == ["t"]
+
+
+def test_batches_of_one_load_keep_their_own_rejected_records(spark, tmp_path):
+    for day, lines in (("01", GOOD + BAD), ("02", GOOD), ("03", BAD + "\n" + BAD), ("04", "")):
+        (tmp_path / "in" / f"batch_date=2026-03-{day}").mkdir(parents=True)
+        (tmp_path / "in" / f"batch_date=2026-03-{day}" / "part.csv").write_text(HEADER + lines)
+    paths = [str(tmp_path / name) for name in ("in", "t", "q")]
+    for _ in range(2):
+        table = load_order_batches(spark, *paths)
+        assert sorted(str(r.batch_date) for r in table.collect()) == ["2026-03-01", "2026-03-02"]
+        refused = spark.read.parquet(paths[2]).collect()
+        assert sorted((str(r.batch_date), r.raw_record) for r in refused) == [
+            ("2026-03-01", BAD.strip()), ("2026-03-03", BAD.strip()), ("2026-03-03", BAD.strip())]
+
+
 def test_columns_follow_the_header(spark, load, tmp_path):
     assert load("2026-03-02", "quantity,id,area_id,price,item_id,ordered_at\n"
                               "9,5,1,2.50,3,2026-03-02T10:00:00Z\n") == ([5], 0)
