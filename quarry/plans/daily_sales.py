orders_daily_refresh: new lines are compared once, by digest and with fewer columns

Symptom: Adding a run's lines to the state computed the same stored lines several times, and the first run joined them with an empty state.
Evidence: The parts of the state are written side by side and each started the stored lines anew. Whole lines went through two shuffles, though only their digest and four columns are used.
Fix: Stored lines and orders are computed before the parts that use them; only the digest and the needed columns are shuffled; an empty state is planned as such, without joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 624 s, shuffle 1.49 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.31 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 2794 -> 1817 s, shuffle 9.27 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 35.78 -> 20.14 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 646 s, shuffle 1.51 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -36,7 +36,9 @@ def _state(spark: SparkSession, state_dir: str, part: str) -> DataFrame:
     folder = f"{state_dir}/sales"
     paths = [f"{path}/part={part}" for path in increments.completed(spark, folder)]
     paths = [path for path in paths if HadoopFileSystem(spark, folder).exists(path)]
-    return spark.read.schema(STATE).parquet(*paths) if paths else spark.createDataFrame([], STATE)
+    # With nothing stored yet, the limit tells the planner so, and it leaves out joins with the state.
+    return spark.read.schema(STATE).parquet(*paths) if paths \
+        else spark.createDataFrame([], STATE).limit(0)
 
 
 def _unseen(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,8 +52,10 @@ def add_batches(lines: DataFrame, batches: list[str], state_dir: str) -> None:
     """Count the lines of new batches that no earlier run has counted."""
     spark = lines.sparkSession
     given = lines.select(*schemas.ORDER_LINE_FILE.names)
-    new = _unseen(given.select("*", *record_fingerprint(given)).distinct(),
-                  _state(spark, state_dir, LINE), DIGEST_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    # The digest stands for the whole line; beside it, only what the figures need is moved.
+    given = given.select("id", "area_id", "price", "quantity", *record_fingerprint(given)).distinct()
+    new = _unseen(given, _state(spark, state_dir, LINE), DIGEST_COLUMNS) \
+        .persist(StorageLevel.DISK_ONLY)
     in_areas = new.where(F.col("area_id").isNotNull())
     orders = _unseen(in_areas.select("area_id", "id").distinct(), _state(spark, state_dir, ORDER),
                      ["area_id", "id"]).persist(StorageLevel.DISK_ONLY)
@@ -61,6 +65,9 @@ def add_batches(lines: DataFrame, batches: list[str], state_dir: str) -> None:
         orders.groupBy("area_id").agg(F.count(F.lit(1)).alias("orders"))])
     taken = spark.createDataFrame([(batch,) for batch in batches], "batch string")
     try:
+        # Stored first: the parts below run side by side, and each would compute them for itself.
+        for stored in (new, orders):
+            stored.count()
         increments.add(union_all([
             spark.createDataFrame([], STATE), taken.withColumn("part", F.lit(BATCH)),
             new.select(*DIGEST_COLUMNS).withColumn("part", F.lit(LINE)),

@@ -49,6 +49,24 @@ def test_lines_delivered_again_count_once(spark, sales):
     assert [(str(r.batch_date), "cheap" in r.raw_record) for r in refused] == [("2026-03-09", True)]
 
 
+def test_lines_that_differ_only_in_item_or_time_all_count(spark, sales):
+    line = LINES[0]
+    sales("2026-03-02", line, line.replace(",5,", ",6,", 1), line.replace(",5,", ",,", 1), line)
+    daily_sales.refresh(spark, *sales.paths)
+    assert sales.report() == [["7", "1", "3", "15.00"]]
+    sales("2026-03-03", line, line.replace("T10", "T11"), line.replace("2026-03-02T10:00:00Z", ""))
+    daily_sales.refresh(spark, *sales.paths)
+    assert sales.report() == [["7", "1", "5", "25.00"]]
+
+
+def test_first_run_compares_lines_with_nothing(spark, sales):
+    lines = spark.range(3).selectExpr("id", "id AS area_id")
+    known = daily_sales._state(spark, sales.paths[1], daily_sales.ORDER)
+    unseen = daily_sales._unseen(lines, known, ["area_id", "id"])
+    assert "Join" not in unseen._jdf.queryExecution().optimizedPlan().toString()
+    assert unseen.count() == 3
+
+
 def test_failed_runs_lose_and_repeat_nothing(spark, sales, monkeypatch):
     sales("2026-03-02", *LINES[:3])
     daily_sales.refresh(spark, *sales.paths)
