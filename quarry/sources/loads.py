@@ -24,7 +24,6 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,9 +128,11 @@ def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def _write_split(parsed: DataFrame, columns: Sequence[str], required: Sequence[str],
-                 table_dir: str, quarantine_dir: str, partition: str) -> tuple[set, set]:
+                 table_dir: str, quarantine_dir: str, partition: str,
+                 day_of: Column | None = None) -> tuple[set, set]:
     """Write valid records to the table and rejected ones to the quarantine, by ``partition``, and
-    return the partitions filled in either.
+    return the partitions filled in either. With ``day_of``, the table is partitioned by that day
+    first.
 
     Writing the table notes the files with rejected records. Only those are parsed again for the
     quarantine, which costs less than keeping every parsed record on disk until then.
@@ -141,7 +142,10 @@ def _write_split(parsed: DataFrame, columns: Sequence[str], required: Sequence[s
         noted, F.collect_set(F.when(ok, F.col(partition))).alias("valid"),
         F.collect_set(F.when(~ok, F.struct(SOURCE_FILE, partition))).alias("rejected")),
         columns, required, [partition])
-    _write_partitions(valid, table_dir, [partition])
+    if day_of is None:
+        _write_partitions(valid, table_dir, [partition])
+    else:
+        _write_partitions(valid.withColumn(EVENT_DAY, day_of), table_dir, [EVENT_DAY, partition])
     HadoopFileSystem(parsed.sparkSession, quarantine_dir).mkdirs(quarantine_dir)
     refused = noted.get["rejected"]
     if refused:
@@ -224,19 +228,8 @@ def load_new_files(stream: DataFrame, columns: Sequence[str], required: Sequence
     still rewrites only its own partitions.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Parsed once for both writes.
-        parsed = parse(batch).persist(StorageLevel.DISK_ONLY)
-        valid, rejected = _split_valid(parsed, columns, required)
-        tag = F.lit(batch_id).cast("bigint").alias(LOAD_BATCH)
-        try:
-            _write_partitions(rejected.select("*", tag), quarantine_dir, [LOAD_BATCH])
-            if day_of is None:
-                _write_partitions(valid.select("*", tag), table_dir, [LOAD_BATCH])
-            else:
-                _write_partitions(valid.select("*", day_of.alias(EVENT_DAY), tag), table_dir,
-                                  [EVENT_DAY, LOAD_BATCH])
-        finally:
-            parsed.unpersist()
+        parsed = parse(batch).withColumn(LOAD_BATCH, F.lit(batch_id).cast("bigint"))
+        _write_split(parsed, columns, required, table_dir, quarantine_dir, LOAD_BATCH, day_of)
 
     query = (stream.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.sources import loads
-from quarry.sources.loads import load_order_batches, load_rating_files
+from quarry.sources.loads import ingest_log_files, load_order_batches, load_rating_files
 
 HEADER = "id,item_id,area_id,price,quantity,ordered_at\n"
 GOOD = "1,1,1,2.50,2,2026-03-02T10:00:00Z\n"
@@ -96,3 +96,20 @@ def test_rating_files_with_different_headers(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("in", "table", "bad", "checkpoint")]
     rows = load_rating_files(spark, *paths).select("rating_id", "site_name", "country").collect()
     assert sorted(map(tuple, rows)) == [(1, "Site", "Peru"), (2, "Two\nlines", "Chile")]
+
+
+def test_log_files_are_parsed_again_only_for_rejected_records(spark, tmp_path, written):
+    good = '{"tenant_id":"%s","time_generated":"2026-03-0%dT23:59:59.999999Z"}\n'
+    paths = [str(tmp_path / name) for name in ("in", "t", "q", "checkpoint")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(good % ("a", 1) + good % ("a", 1) + good % ("", 2))
+    assert ingest_log_files(spark, *paths).count() == 3
+    assert written == ["t"]
+    (tmp_path / "in" / "b.json").write_text('{"tenant_id":"late"}\n' + good % ("b", 1) + "{broken\n")
+    table = ingest_log_files(spark, *paths)
+    assert written == ["t", "t", "q"]
+    assert sorted((r.tenant_id, r.time_generated.microsecond) for r in table.collect()) == [
+        (name, 999999) for name in ("", "a", "a", "b")]
+    refused = spark.read.parquet(paths[2]).collect()
+    assert sorted((r.source_file.rsplit("/", 1)[-1], r.raw_record) for r in refused) == [
+        ("b.json", '{"tenant_id":"late"}'), ("b.json", "{broken")]
